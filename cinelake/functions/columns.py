@@ -101,9 +101,18 @@ def utc_month(ts: str | Column) -> Column:
     return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM")
 
 
+# An object's closing brace followed only by white space: nothing trails the document.
+OBJECT_END = r"[}]\s*$"
+
+
 def is_json_object(text: str | Column) -> Column:
-    """True when the text parses completely as one JSON object; false otherwise, never null."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    """True when the text parses completely as one JSON object; false otherwise, never null.
+
+    The key listing fails on cut or non-object text; the closing-brace test rejects
+    text that continues after a complete object.
+    """
+    c = _col(text)
+    return F.coalesce(F.json_object_keys(c).isNotNull() & c.rlike(OBJECT_END), F.lit(False))
 
 
 def json_has_key(text: str | Column, key: str) -> Column:
