@@ -38,7 +38,7 @@ DEFAULT_RANGE_WIDTH = 100
 RANGE_MATCH_BUCKET = 1024
 
 
-def _result_count(body) -> F.Column:
+def result_count_of(body) -> F.Column:
     return F.coalesce(F.json_array_length(F.get_json_object(body, "$.results")), F.lit(0))
 
 
@@ -59,7 +59,7 @@ def page_fetch_outcome(api_pages: DataFrame) -> DataFrame:
             body.alias("body"),
             is_json_object(body).alias("usable"),
             json_has_key(body, "results").alias("has_results"),
-            _result_count(body).alias("result_count"),
+            result_count_of(body).alias("result_count"),
         ),
     )
     graded = api_pages.dropDuplicates().select("page_number", "attempt", "status", response.alias("response"))
