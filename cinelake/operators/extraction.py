@@ -174,7 +174,7 @@ def requested_ranges(messages: DataFrame) -> DataFrame:
     return messages.filter("valid").select("start_page", "end_page").distinct()
 
 
-def _pages_in_ranges(ranges: DataFrame, pages: DataFrame, bucket: int = RANGE_MATCH_BUCKET) -> DataFrame:
+def pages_in_ranges(ranges: DataFrame, pages: DataFrame, bucket: int = RANGE_MATCH_BUCKET) -> DataFrame:
     """Pair each range with the pages inside it, by an equi-join on page buckets.
 
     A range is expanded to the buckets it overlaps (one row per ``bucket`` pages), not
@@ -200,7 +200,7 @@ def range_ingest_status(messages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per requested range: pages, pages without a usable response, status and records."""
     ranges = requested_ranges(messages)
     usable = outcomes.filter("usable").select("page_number", "result_count")
-    matched = _pages_in_ranges(ranges, usable).groupBy("start_page", "end_page").agg(
+    matched = pages_in_ranges(ranges, usable).groupBy("start_page", "end_page").agg(
         F.count(F.lit(1)).alias("usable_pages"), F.sum("result_count").alias("records")
     )
     pages = F.col("end_page") - F.col("start_page") + 1
@@ -230,7 +230,7 @@ def quarantine_pages(outcomes: DataFrame) -> DataFrame:
 def extract_movies(messages: DataFrame, records: DataFrame) -> DataFrame:
     """Records of the requested ranges, projected to the landed movie fields."""
     ranges = requested_ranges(messages)
-    inside = _pages_in_ranges(ranges, records)
+    inside = pages_in_ranges(ranges, records)
     return inside.select(
         "start_page",
         "end_page",
@@ -248,3 +248,9 @@ def landed_ranges(landed: DataFrame, run_date: str) -> DataFrame:
         landing_key(F.lit(run_date).cast("date"), "start_page", "end_page").alias("landing_key"),
         "rows",
     )
+
+
+def run_date_of(api_pages: DataFrame) -> str:
+    """UTC date of the latest fetch in the log: the date an extraction run lands under."""
+    day = api_pages.agg(F.date_format(F.to_utc_timestamp(F.max("fetched_at"), F.current_timezone()), "yyyy-MM-dd"))
+    return day.first()[0]

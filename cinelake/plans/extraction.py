@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import extraction as X
+from cinelake.operators import fetching
 from cinelake.plans import common
 from cinelake.session import new_run_folder
+from cinelake.sources.landing import read_landing, write_landing
 
 # Reference SQL (DuckDB) pieces over api_pages and range_inbox.
 PAGE_CTES = """
@@ -200,40 +202,6 @@ def quarantine_bad_pages(spark: SparkSession, folder: str, store_root: str | Non
     return spark.read.schema(bad.schema).parquet(path)
 
 
-def run_date_of(api_pages: DataFrame) -> str:
-    """UTC date of the latest fetch in the log: the date an extraction run lands under."""
-    day = api_pages.agg(F.date_format(F.to_utc_timestamp(F.max("fetched_at"), F.current_timezone()), "yyyy-MM-dd"))
-    return day.first()[0]
-
-
-LANDED_SCHEMA = (
-    "`Titulo` string, `Data de lançamento` string, `Visão geral` string, `Votos` bigint, "
-    "`Média de votos` double, `Popularidade` double, `vote_count` bigint, "
-    "run_date string, start_page bigint, end_page bigint"
-)
-
-
-def write_landing(movies: DataFrame, root: str, run_date: str) -> None:
-    """Land movie records as JSON Lines, one folder per run date and page range.
-
-    Dynamic partition overwrite replaces only the ranges present in ``movies`` for
-    that date; other ranges and dates stay.  Null fields are written as JSON null.
-    """
-    fields = [name for name, _ in X.LANDED_FIELDS]
-    (
-        movies.select(*[F.col(f"`{n}`") for n in fields], F.lit(run_date).alias("run_date"), "start_page", "end_page")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy("run_date", "start_page", "end_page")
-        .json(root)
-    )
-
-
-def read_landing(spark: SparkSession, root: str, run_date: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).json(root).filter(F.col("run_date") == run_date)
-
-
 def land_json(
     spark: SparkSession, folder: str, run_date: str | None = None, landing_root: str | None = None
 ) -> DataFrame:
@@ -244,8 +212,33 @@ def land_json(
     its key and the record count read back from storage.
     """
     pages = _pages(spark, folder)
-    day = run_date or run_date_of(pages)
+    day = run_date or X.run_date_of(pages)
     root = landing_root or new_run_folder(spark, "landing")
     movies = X.extract_movies(_messages(spark, folder), X.unnest_results(pages))
     write_landing(movies, root, day)
     return X.landed_ranges(read_landing(spark, root, day), day)
+
+
+def paged_scan_retry(
+    spark: SparkSession, folder: str, max_attempts: int = fetching.MAX_ATTEMPTS, concurrency: int | None = None
+) -> DataFrame:
+    """Fetch every page of the requested ranges with bounded retries, replaying the fetch log.
+
+    The pages of the valid ranges in the delivery log are fetched by the retrying
+    page scan; the fetch serves each attempt from the logged responses of that
+    page, in attempt order, so the retry policy can be replayed and audited
+    against what the API actually returned.  A page whose log runs out before a
+    usable response counts as a failed request.
+    """
+    ranges = X.requested_ranges(_messages(spark, folder))
+    pages = ranges.select(
+        "start_page", "end_page", F.explode(F.sequence("start_page", "end_page")).alias("page_number")
+    )
+    logged = (
+        _pages(spark, folder)
+        .dropDuplicates()
+        .groupBy("page_number")
+        .agg(F.array_sort(F.collect_list(F.struct("attempt", "status", "body"))).alias("log"))
+    )
+    work = pages.join(logged, "page_number", "left").select("start_page", "end_page", "page_number", "log")
+    return fetching.fetch_pages(work, fetching.log_replay(), max_attempts=max_attempts, wait_seconds=0, concurrency=concurrency)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelake.functions.columns import is_json_object, json_has_key
+from cinelake.functions.columns import is_json_object, json_has_key, landing_key
+from cinelake.operators import extraction as X
 from cinelake.operators.extraction import RANGE_SCHEMA, result_count_of
 from cinelake.sources.keyed import KeyedTable, replace_by_key
+from cinelake.sources.landing import write_landing
 
 PAGE_STATUS_SCHEMA = "page_number bigint, attempts bigint, last_status bigint, usable boolean, result_count bigint"
 INBOX_SCHEMA = (
@@ -87,3 +89,46 @@ def inbox_dedup_stream(range_inbox: DataFrame, table: KeyedTable, checkpoint: st
         .trigger(availableNow=True)
         .start()
     )
+
+
+INGEST_STATUS_SCHEMA = (
+    "start_page bigint, end_page bigint, pages bigint, failed_pages bigint, status bigint, records bigint, "
+    "landing_key string"
+)
+
+
+def range_ingest_stream(
+    range_inbox: DataFrame,
+    api_pages: DataFrame,
+    landing_root: str,
+    status: KeyedTable,
+    checkpoint: str,
+    run_date: str,
+) -> StreamingQuery:
+    """Ingest each page-range message as it arrives: land its records, record its status.
+
+    For every micro-batch of deliveries, the valid ranges are decoded, the fetch
+    log is narrowed to their pages, the records of usable pages are landed under
+    the run date (replacing only those ranges), and each range's status replaces
+    its previous status row.  A redelivered or replayed message rewrites the same
+    files and rows, so at-least-once delivery leaves one copy.
+    """
+
+    def apply(batch: DataFrame, _epoch: int) -> None:
+        messages = X.decode_range_messages(batch)
+        ranges = X.requested_ranges(messages).checkpoint(eager=True)
+        wanted = X.pages_in_ranges(ranges, api_pages.select("page_number").distinct()).select("page_number")
+        log = api_pages.join(wanted.distinct(), "page_number", "left_semi")
+        movies = X.extract_movies(messages, X.unnest_results(log))
+        write_landing(movies, landing_root, run_date)
+        report = X.range_ingest_status(messages, X.page_fetch_outcome(log)).withColumn(
+            "landing_key", landing_key(F.lit(run_date).cast("date"), "start_page", "end_page")
+        )
+        status.merge(report, replace_by_key(["start_page", "end_page"]))
+
+    return (
+        range_inbox.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(apply)
+        .trigger(availableNow=True)
+        .start()
+    )
