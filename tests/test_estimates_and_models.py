@@ -154,13 +154,13 @@ def _brute_force_similar(folder):
     ).fetchall()
 
 
-@pytest.mark.parametrize("blocks", [None, (40, 3000)])
+@pytest.mark.parametrize("blocks", [None, (40, 150)])
 def test_similar_movies_match_brute_force(spark, folder, blocks):
     ratings = common.silver_ratings_frame(spark, folder)
     if blocks is None:
         df = models.similar_movies(spark, folder)
     else:
-        df = model_ops.similar_items(ratings, movies_per_block=blocks[0], values_per_tile=blocks[1])
+        df = model_ops.similar_items(ratings, movies_per_block=blocks[0], users_per_tile=blocks[1])
     got = {(r.item_id, r.rank): (r.similar_item_id, r.similarity, r.common_users) for r in df.collect()}
     want = {(i, r): (j, s, c) for i, r, j, s, c in _brute_force_similar(folder)}
     assert set(got) == set(want)
