@@ -84,16 +84,21 @@ def review_counts(reviews: DataFrame) -> DataFrame:
 
 
 def movie_analytics(
-    metadata: DataFrame, ratings: DataFrame, reviews: DataFrame, minimum: int = MIN_RATINGS
+    metadata: DataFrame,
+    ratings: DataFrame,
+    reviews: DataFrame,
+    minimum: int = MIN_RATINGS,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Gold ``movie_analytics``: movies with enough ratings, their net share, mean and reviews.
 
     Rating totals and review counts are reduced to one row per movie before the
     two joins, so the joins only see movie-level rows.  Each metadata row of a
-    kept movie gives one output row.
+    kept movie gives one output row.  ``totals`` may pass in ``rating_totals(ratings)``
+    when several analyses share it.
     """
     scored = (
-        rating_totals(ratings)
+        (rating_totals(ratings) if totals is None else totals)
         .filter(F.col("n") >= minimum)
         .select(
             "item_id",
@@ -128,9 +133,10 @@ def tag_ratings_over_years(
     tag_count: DataFrame,
     tags: DataFrame,
     minimum: int = MIN_RATINGS,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Gold ``tag_ratings_over_years``: mean rating and movie count per tag text and year."""
-    totals = rating_totals(ratings).select("item_id", "rating_sum", "n")
+    totals = (rating_totals(ratings) if totals is None else totals).select("item_id", "rating_sum", "n")
     links = tag_count.select("item_id", "tag_id").join(tags.select("tag_id", "tag"), "tag_id")
     joined = links.join(metadata.select("item_id", "year"), "item_id").join(totals, "item_id")
     return (
@@ -159,9 +165,11 @@ def credits_long(metadata: DataFrame) -> DataFrame:
     )
 
 
-def popular_people_by_decade(metadata: DataFrame, ratings: DataFrame) -> DataFrame:
+def popular_people_by_decade(
+    metadata: DataFrame, ratings: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Gold ``popular_people_by_decade``: rated movies and mean rating per role, name, decade."""
-    totals = rating_totals(ratings).select("item_id", "rating_sum", "n")
+    totals = (rating_totals(ratings) if totals is None else totals).select("item_id", "rating_sum", "n")
     credited = credits_long(metadata).select("item_id", "role", "name", decade("year").alias("decade"))
     joined = credited.join(totals, "item_id")
     return _recombine(joined, ["role", "name", "decade"]).select(
