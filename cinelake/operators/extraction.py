@@ -96,7 +96,12 @@ def page_responses(api_pages: DataFrame) -> DataFrame:
 
 def unnest_results(api_pages: DataFrame) -> DataFrame:
     """One typed row per element of each usable page's ``results`` array, with its position."""
-    parsed = page_responses(api_pages).select(
+    return unnest_bodies(page_responses(api_pages))
+
+
+def unnest_bodies(responses: DataFrame) -> DataFrame:
+    """One typed row per element of the ``results`` array of each (page_number, body) row."""
+    parsed = responses.select(
         "page_number", F.from_json("body", PAGE_SCHEMA).getField("results").alias("results")
     )
     return parsed.select("page_number", F.posexplode("results").alias("position", "r")).select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import extraction as X
+from cinelake.functions.columns import landing_key
 from cinelake.operators import fetching
 from cinelake.plans import common
 from cinelake.session import new_run_folder
@@ -231,6 +232,12 @@ def paged_scan_retry(
     usable response counts as a failed request.
     """
     ranges = X.requested_ranges(_messages(spark, folder))
+    return _replayed_scan(spark, folder, ranges, max_attempts, concurrency)
+
+
+def _replayed_scan(
+    spark: SparkSession, folder: str, ranges: DataFrame, max_attempts: int, concurrency: int | None
+) -> DataFrame:
     pages = ranges.select(
         "start_page", "end_page", F.explode(F.sequence("start_page", "end_page")).alias("page_number")
     )
@@ -241,4 +248,54 @@ def paged_scan_retry(
         .agg(F.array_sort(F.collect_list(F.struct("attempt", "status", "body"))).alias("log"))
     )
     work = pages.join(logged, "page_number", "left").select("start_page", "end_page", "page_number", "log")
-    return fetching.fetch_pages(work, fetching.log_replay(), max_attempts=max_attempts, wait_seconds=0, concurrency=concurrency)
+    return fetching.fetch_pages(
+        work, fetching.log_replay(), max_attempts=max_attempts, wait_seconds=0, concurrency=concurrency
+    )
+
+
+def bronze_movies(
+    spark: SparkSession,
+    folder: str,
+    width: int = X.DEFAULT_RANGE_WIDTH,
+    run_date: str | None = None,
+    max_attempts: int = fetching.MAX_ATTEMPTS,
+    store_root: str | None = None,
+) -> DataFrame:
+    """The paged extraction end to end: plan ranges, fetch with retries, land, report.
+
+    Ranges of ``width`` pages cover the pages the log knows of; every page is fetched
+    by the retrying scan (replaying the log); the movie records of a range are
+    landed under the run date only when all its pages were fetched usably, and
+    every range gets a status: 200 when landed, 500 when a page failed.  The
+    fetched pages are written once and everything after reads that copy, so the
+    fetch is never repeated by a recomputation.
+    """
+    root = store_root or new_run_folder(spark, "bronze")
+    pages = _pages(spark, folder)
+    day = run_date or X.run_date_of(pages)
+    ranges = X.page_ranges(pages, width).select("start_page", "end_page")
+    fetched_path = f"{root}/bronze/fetched_pages"
+    _replayed_scan(spark, folder, ranges, max_attempts, None).write.mode("overwrite").parquet(fetched_path)
+    fetched = spark.read.schema(fetching.FETCHED_SCHEMA).parquet(fetched_path)
+    per_range = fetched.groupBy("start_page", "end_page").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("error").isNotNull()).alias("failed_pages")
+    )
+    complete = per_range.filter(F.col("failed_pages") == 0).select("start_page", "end_page")
+    records = X.unnest_bodies(fetched.filter(F.col("error").isNull()).select("page_number", "body"))
+    movies = X.pages_in_ranges(complete, records).select(
+        "start_page", "end_page", *[F.col(src).alias(name) for name, src in X.LANDED_FIELDS]
+    )
+    landing = f"{root}/landing"
+    write_landing(movies, landing, day)
+    landed = read_landing(spark, landing, day).groupBy("start_page", "end_page").agg(
+        F.count(F.lit(1)).alias("landed_rows")
+    )
+    return per_range.join(landed, ["start_page", "end_page"], "left").select(
+        "start_page",
+        "end_page",
+        "pages",
+        "failed_pages",
+        F.when(F.col("failed_pages") == 0, F.lit(200)).otherwise(F.lit(500)).cast("bigint").alias("status"),
+        F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("landed_rows"),
+        landing_key(F.lit(day).cast("date"), "start_page", "end_page").alias("landing_key"),
+    )

@@ -97,3 +97,29 @@ def test_stream_ingest_matches_reference_sql(spark, name):
 
     folder = data_dir(name)
     assert spark_rows(streams.stream_ingest(spark, folder)) == sql_rows(folder, streams.STREAM_INGEST_SQL)
+
+
+def test_bronze_movies_lands_only_complete_ranges(spark, tmp_path):
+    folder = data_dir("sf0.1")
+    got = {(r.start_page, r.end_page): r for r in extraction.bronze_movies(spark, folder, store_root=str(tmp_path)).collect()}
+    con = duck(folder)
+    last = con.execute("SELECT max(page_number) FROM api_pages").fetchall()[0][0]
+    log: dict = {}
+    for page, attempt, status, body in con.execute(
+        "SELECT DISTINCT page_number, attempt, status, body FROM api_pages ORDER BY page_number, attempt, status, body"
+    ).fetchall():
+        log.setdefault(page, []).append((status, body))
+    expected = {}
+    for start in range(1, last + 1, 100):
+        end = min(start + 99, last)
+        failed, records = 0, 0
+        for page in range(start, end + 1):
+            body = next(
+                (b for s, b in log.get(page, [])[:3] if s == 200 and b is not None and _is_object(b)), None
+            )
+            if body is None:
+                failed += 1
+            else:
+                records += len(json.loads(body).get("results") or [])
+        expected[(start, end)] = (end - start + 1, failed, 200 if failed == 0 else 500, records if failed == 0 else 0)
+    assert {k: (r.pages, r.failed_pages, r.status, r.landed_rows) for k, r in got.items()} == expected
