@@ -59,7 +59,7 @@ def bucket_start(item_id: str | Column, width: int = REVIEW_RANGE_WIDTH) -> Colu
 def bucket_index(item_id: str | Column, width: int = RATING_INTERVAL_WIDTH) -> Column:
     """Ordinal of the id's interval: ``floor(id / width)``, rounding toward minus infinity."""
     c = _col(item_id)
-    return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("bigint")
+    return F.call_function("div", c - F.pmod(c, F.lit(width)), F.lit(width))
 
 
 def decade(year: str | Column) -> Column:

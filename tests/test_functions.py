@@ -42,10 +42,15 @@ def test_split_names(spark):
 
 
 def test_buckets_round_toward_minus_infinity(spark):
-    df = spark.createDataFrame([(1,), (999,), (1000,), (-1,), (2399,), (2400,), (None,), (2**62 + 7,)], "i bigint")
+    big = 2**63 - 1
+    df = spark.createDataFrame(
+        [(1,), (999,), (1000,), (-1,), (2399,), (2400,), (None,), (2**62 + 7,), (big,), (-(2**62) - 1,)], "i bigint"
+    )
     got = df.select("i", bucket_start("i").alias("s"), bucket_index("i").alias("x")).collect()
     expect = {1: (0, 0), 999: (0, 0), 1000: (1000, 0), -1: (-1000, -1), 2399: (2000, 0), 2400: (2000, 1),
-              None: (None, None), 2**62 + 7: ((2**62 + 7) // 1000 * 1000, (2**62 + 7) // 2400)}
+              None: (None, None)}
+    for i in (2**62 + 7, big, -(2**62) - 1):
+        expect[i] = (i // 1000 * 1000, i // 2400)
     assert {r.i: (r.s, r.x) for r in got} == expect
 
 
