@@ -55,7 +55,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the jobs assume (UTC, adaptive execution)."""
+    """A local session with the settings the jobs assume.
+
+    UTC session time, adaptive execution with skew handling, and RocksDB for
+    streaming state, which keeps the large de-duplication state of the rating
+    streams off the JVM heap.  Cluster sessions should set the same.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("cinelake")
@@ -65,6 +70,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
