@@ -42,23 +42,28 @@ def approx_distinct_users_per_tag(tag_count: DataFrame, tags: DataFrame, raw_rat
     )
 
 
-def rating_quantiles(metadata: DataFrame, ratings: DataFrame, quantiles=(0.5, 0.9)) -> DataFrame:
+def rating_quantiles(metadata: DataFrame, ratings: DataFrame, percents=(50, 90)) -> DataFrame:
     """Per release decade: non-null ratings and their quantiles, from value histograms.
 
     Ratings are first counted per (movie, value), joined to the movie's metadata
     rows (a movie with two rows counts twice), and summed per (decade, value); the
-    quantile is the smallest value whose cumulative count reaches q * n.
+    p-th percentile is the smallest value whose cumulative count reaches p% of n,
+    compared in integers so no rounding decides a boundary.
     """
     per_value = ratings.filter(F.col("rating").isNotNull()).groupBy("item_id", "rating").agg(
         F.count(F.lit(1)).alias("c")
     )
     decades = metadata.select("item_id", decade("year").alias("decade"))
     hist = decades.join(per_value, "item_id").groupBy("decade", "rating").agg(F.sum("c").alias("c"))
-    w = Window.partitionBy("decade").orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.select("decade", "rating", F.sum("c").over(w).alias("cum"), F.sum("c").over(Window.partitionBy("decade")).alias("n"))
+    running = Window.partitionBy("decade").orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.select(
+        "decade",
+        "rating",
+        F.sum("c").over(running).alias("cum"),
+        F.sum("c").over(Window.partitionBy("decade")).alias("n"),
+    )
     picks = [
-        F.min(F.when(F.col("cum") >= F.lit(q) * F.col("n"), F.col("rating"))).alias(f"p{round(q * 100)}")
-        for q in quantiles
+        F.min(F.when(F.col("cum") * 100 >= F.col("n") * pct, F.col("rating"))).alias(f"p{pct}") for pct in percents
     ]
     values = cum.groupBy("decade").agg(F.max("n").alias("n"), *picks)
     all_decades = decades.join(ratings.select("item_id").distinct(), "item_id").select("decade").distinct()
@@ -66,7 +71,7 @@ def rating_quantiles(metadata: DataFrame, ratings: DataFrame, quantiles=(0.5, 0.
     return joined.select(
         F.col("d.decade").alias("decade"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("num_ratings"),
-        *[F.col(f"p{round(q * 100)}") for q in quantiles],
+        *[F.col(f"p{pct}") for pct in percents],
     )
 
 

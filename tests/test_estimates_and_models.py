@@ -73,6 +73,12 @@ def test_rating_quantiles_rank_error(spark, folder):
             assert below <= q * n + 0.01 * n and at_or_below >= q * n - 0.01 * n
 
 
+def test_rating_quantiles_match_their_sql(spark, folder):
+    assert spark_rows(estimates.approx_rating_quantiles(spark, folder)) == sql_rows(
+        folder, estimates.APPROX_RATING_QUANTILES_SQL
+    )
+
+
 def test_heavy_hitters_exact(spark, folder):
     assert spark_rows(estimates.heavy_hitter_items(spark, folder)) == sql_rows(folder, estimates.HEAVY_HITTER_ITEMS_SQL)
 
