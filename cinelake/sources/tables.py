@@ -125,12 +125,38 @@ class TableStore:
         writer.parquet(self.path(spec))
 
     def append(self, df: DataFrame, spec: TableSpec) -> None:
-        """Add the batch to the table; nothing already stored is touched or de-duplicated."""
+        """Add the batch to the table; nothing already stored is touched or de-duplicated.
+
+        When the table is registered here, its new partitions are made visible at once.
+        """
         self._write(df, spec, "append")
+        self._refresh_if_registered(spec)
 
     def overwrite(self, df: DataFrame, spec: TableSpec) -> None:
         """Replace the whole table with the batch."""
         self._write(df, spec, "overwrite")
+        self._refresh_if_registered(spec)
+
+    def _location_of(self, spec: TableSpec) -> str | None:
+        if not self.spark.catalog.tableExists(spec.qualified_name):
+            return None
+        row = (
+            self.spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified_name}")
+            .filter(F.col("col_name") == "Location")
+            .select("data_type")
+            .first()
+        )
+        return None if row is None else row[0]
+
+    def _registered_here(self, spec: TableSpec) -> bool:
+        location = self._location_of(spec)
+        return location is not None and location.rstrip("/").split(":")[-1] == self.path(spec).split(":")[-1]
+
+    def _refresh_if_registered(self, spec: TableSpec) -> None:
+        if self._registered_here(spec):
+            if spec.partition_by:
+                self.spark.catalog.recoverPartitions(spec.qualified_name)
+            self.spark.catalog.refreshTable(spec.qualified_name)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows with the declared types; an empty frame if nothing was written."""
@@ -154,12 +180,8 @@ class TableStore:
         """
         self.create_database(spec.database)
         location = self.path(spec)
-        if self.spark.catalog.tableExists(spec.qualified_name):
-            current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified_name}").filter(
-                F.col("col_name") == "Location"
-            ).select("data_type").first()
-            if current is None or current[0].rstrip("/").split(":")[-1] != location.split(":")[-1]:
-                self.spark.sql(f"DROP TABLE {spec.qualified_name}")
+        if self.spark.catalog.tableExists(spec.qualified_name) and not self._registered_here(spec):
+            self.spark.sql(f"DROP TABLE {spec.qualified_name}")
         partitioned = f" PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {spec.qualified_name} ({spec.schema}) USING parquet"
