@@ -115,6 +115,10 @@ def test_costar_components_match_union_find(spark, folder):
     assert got == want
 
 
+def test_costar_components_match_their_sql(spark, folder):
+    assert spark_rows(models.costar_components(spark, folder)) == sql_rows(folder, models.COSTAR_COMPONENTS_SQL)
+
+
 def test_baseline_biases_match_exact_solution(spark, folder):
     got = models.baseline_biases(spark, folder).collect()
     pairs = duck(folder).execute(
