@@ -301,7 +301,9 @@ def director_actor_pairs(metadata: DataFrame, ratings: DataFrame, minimum: int =
     bounded by the lengths of its two credit lists.
     """
     credits = credits_long(metadata).filter(F.col("name") != "")
-    directors = credits.filter(F.col("role") == "Director").select("item_id", F.col("name").alias("director")).distinct()
+    directors = (
+        credits.filter(F.col("role") == "Director").select("item_id", F.col("name").alias("director")).distinct()
+    )
     actors = credits.filter(F.col("role") == "Actor").select("item_id", F.col("name").alias("actor")).distinct()
     pairs = directors.join(actors, "item_id")
     totals = rating_totals(ratings).select("item_id", "rating_sum", "n")

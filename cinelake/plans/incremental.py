@@ -119,7 +119,8 @@ def refresh_after_batch(spark: SparkSession, store: TableStore, batch: dict[str,
     )
     groups = only(credits, touched).select(*keys).distinct().checkpoint(eager=True)
     members = _only_inside(credits, groups, keys).select("item_id").distinct()
-    redone = _only_inside(analytics.popular_people_by_decade(only(metadata, members), only(ratings, members)), groups, keys)
+    redone = analytics.popular_people_by_decade(only(metadata, members), only(ratings, members))
+    redone = _only_inside(redone, groups, keys)
     old = store.read(T.GOLD_PEOPLE_BY_DECADE)
     report.append(_replace(store, T.GOLD_PEOPLE_BY_DECADE, _keep_outside(old, groups, keys), redone))
     return reduce(DataFrame.unionByName, report)
