@@ -1,4 +1,4 @@
-"""The table store of the silver and gold layers, on Parquet.
+"""The table store of the silver and gold layers, on Parquet (or another table format).
 
 A ``TableSpec`` declares one table: its database ('silver' or 'gold'), its name
 (also its folder), its columns and types, and its partition column.  The store
@@ -105,12 +105,21 @@ def check_schema(df: DataFrame, spec: TableSpec) -> None:
     raise SchemaMismatch(f"batch does not match table {spec.qualified_name}: " + "; ".join(details))
 
 
+# Session setting naming the table format; "parquet" unless a cluster provides another,
+# such as "delta", whose own log then makes overwrites atomic.
+FORMAT_CONF = "cinelake.tableFormat"
+# Plain file formats: read with the declared schema so partition values keep their types.
+# Table formats with their own schema log (such as delta) are read as stored.
+FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
+
+
 class TableStore:
-    """Parquet tables of both layers below one root folder."""
+    """Tables of both layers below one root folder, in Parquet or the configured format."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, table_format: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.format = (table_format or spark.conf.get(FORMAT_CONF, "parquet")).lower()
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.database}/{spec.name}"
@@ -119,10 +128,10 @@ class TableStore:
         check_schema(df, spec)
         ordered = df.select(*spec.struct().fieldNames())
         writer_input = ordered.hint("rebalance", F.col(spec.partition_by)) if spec.partition_by else ordered
-        writer = writer_input.write.mode(mode)
+        writer = writer_input.write.format(self.format).mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(spec.partition_by)
-        writer.parquet(self.path(spec))
+        writer.save(self.path(spec))
 
     def append(self, df: DataFrame, spec: TableSpec) -> None:
         """Add the batch to the table; nothing already stored is touched or de-duplicated.
@@ -154,14 +163,16 @@ class TableStore:
 
     def _refresh_if_registered(self, spec: TableSpec) -> None:
         if self._registered_here(spec):
-            if spec.partition_by:
-                self.spark.catalog.recoverPartitions(spec.qualified_name)
+            self.recover_partitions(spec)
             self.spark.catalog.refreshTable(spec.qualified_name)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows with the declared types; an empty frame if nothing was written."""
         try:
-            return self.spark.read.schema(spec.struct()).parquet(self.path(spec))
+            if self.format in FILE_FORMATS:
+                return self.spark.read.format(self.format).schema(spec.struct()).load(self.path(spec))
+            stored = self.spark.read.format(self.format).load(self.path(spec))
+            return stored.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct().fields])
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
@@ -184,14 +195,15 @@ class TableStore:
             self.spark.sql(f"DROP TABLE {spec.qualified_name}")
         partitioned = f" PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {spec.qualified_name} ({spec.schema}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {spec.qualified_name} ({spec.schema}) USING {self.format}"
             f"{partitioned} LOCATION '{location}'"
         )
         self.recover_partitions(spec)
 
     def recover_partitions(self, spec: TableSpec) -> None:
         """Make partition folders written since registration visible to the catalog."""
-        if spec.partition_by and self.spark.catalog.tableExists(spec.qualified_name):
+        registered = self.spark.catalog.tableExists(spec.qualified_name)
+        if self.format in FILE_FORMATS and spec.partition_by and registered:
             self.spark.catalog.recoverPartitions(spec.qualified_name)
             self.spark.catalog.refreshTable(spec.qualified_name)
 
