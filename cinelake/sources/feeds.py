@@ -31,12 +31,25 @@ RAW_SCHEMAS: dict[str, str] = {
 CATALOGUE_FEEDS = ("raw_metadata", "raw_reviews", "raw_ratings", "raw_tag_count", "raw_tags")
 
 
-def feed_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+# Session setting naming the format of the raw feeds: "parquet" (default) or "json".
+RAW_FORMAT_CONF = "cinelake.rawFormat"
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw feed as delivered, every column kept."""
+def feed_path(folder: str, name: str, feed_format: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{name}.{feed_format}"
+
+
+def read_feed(spark: SparkSession, folder: str, name: str, feed_format: str | None = None) -> DataFrame:
+    """One raw feed as delivered, every column kept.
+
+    Parquet feeds are read with their stored schema.  JSON Lines feeds
+    (``<name>.json``, a file or a folder of files) are read with the feed's declared
+    types in permissive mode, so a malformed line becomes a row of nulls rather
+    than failing the load; ``read_json_lines`` keeps its text when that matters.
+    """
+    fmt = (feed_format or spark.conf.get(RAW_FORMAT_CONF, "parquet")).lower()
+    if fmt == "json":
+        return spark.read.schema(RAW_SCHEMAS[name]).option("mode", "PERMISSIVE").json(feed_path(folder, name, "json"))
     return spark.read.parquet(feed_path(folder, name))
 
 
