@@ -9,6 +9,9 @@ it:
 * tag ratings: the (tag, year) groups that contain such a movie;
 * people by decade: the (role, name, decade) groups that credit such a movie.
 
+Reads of the partitioned silver tables are pruned to the id partitions that hold
+the movies being recomputed.
+
 A group is recomputed from all its movies, so its new row is exact.  Rows of
 untouched movies and groups are kept as stored.  Silver only ever grows, so any
 gold row that can change belongs to a touched movie or group, and the result
@@ -22,11 +25,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.columns import decade
+from cinelake.functions.columns import bucket_index, bucket_start, decade
 from cinelake.operators import analytics, cleaning
 from cinelake.sources import tables as T
 from cinelake.sources.tables import TableStore
 
+# Partition columns derived from item_id, by which silver tables are pruned to touched movies.
+PRUNABLE = (("item_id_interval", bucket_index), ("item_id_range", bucket_start))
+
 CLEANERS = {
     "raw_metadata": (T.SILVER_METADATA, cleaning.clean_metadata),
     "raw_reviews": (T.SILVER_REVIEWS, cleaning.clean_reviews),
@@ -91,6 +97,11 @@ def refresh_after_batch(spark: SparkSession, store: TableStore, batch: dict[str,
     touched = touched.checkpoint(eager=True)
 
     def only(df: DataFrame, items: DataFrame) -> DataFrame:
+        """Rows of ``items``; partitioned tables are first pruned to the partitions holding them."""
+        for column, bucket in PRUNABLE:
+            if column in df.columns:
+                values = [r[0] for r in items.select(bucket("item_id")).distinct().collect() if r[0] is not None]
+                df = df.filter(F.col(column).isin(values))
         return df.join(items, "item_id", "left_semi")
 
     report = []
