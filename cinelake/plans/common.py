@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +61,16 @@ def silver_frames(spark: SparkSession, folder: str) -> Silver:
 
 def store_for(spark: SparkSession, job: str, store_root: str | None) -> TableStore:
     return TableStore(spark, store_root or new_run_folder(spark, job))
+
+
+def run_together(steps: list[Callable[[], None]]) -> None:
+    """Run independent Spark jobs at the same time from one session.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    jobs that each leave executors idle finish sooner together.  The first error
+    is raised after all steps end.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for future in futures:
+        future.result()
