@@ -45,7 +45,9 @@ def result_count_of(body) -> F.Column:
 def page_fetch_outcome(api_pages: DataFrame) -> DataFrame:
     """One row per requested page: attempts, last status, usable response, result count.
 
-    Identical log rows count once.  The response is the status-200 attempt with the
+    Identical log rows count once: every aggregate here (distinct attempts, highest,
+    lowest) ignores repeats, so the log needs no separate de-duplication pass.  The
+    response is the status-200 attempt with the
     lowest number (ties between logged bodies go to the smallest text); it is usable
     when its body is one complete JSON object.  Bodies are graded where they are
     read; only status-200 bodies travel, one per page and partition after the
@@ -62,7 +64,7 @@ def page_fetch_outcome(api_pages: DataFrame) -> DataFrame:
             result_count_of(body).alias("result_count"),
         ),
     )
-    graded = api_pages.dropDuplicates().select("page_number", "attempt", "status", response.alias("response"))
+    graded = api_pages.select("page_number", "attempt", "status", response.alias("response"))
     per_attempt = graded.groupBy("page_number", "attempt").agg(
         F.max("status").alias("status"), F.min("response").alias("response")
     )

@@ -243,9 +243,8 @@ def _replayed_scan(
     )
     logged = (
         _pages(spark, folder)
-        .dropDuplicates()
         .groupBy("page_number")
-        .agg(F.array_sort(F.collect_list(F.struct("attempt", "status", "body"))).alias("log"))
+        .agg(F.array_sort(F.collect_set(F.struct("attempt", "status", "body"))).alias("log"))
     )
     work = pages.join(logged, "page_number", "left").select("start_page", "end_page", "page_number", "log")
     return fetching.fetch_pages(
