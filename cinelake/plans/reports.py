@@ -309,9 +309,8 @@ FROM w QUALIFY rank <= 3
 
 def tag_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The three most applied tags of each movie."""
-    return reports.tag_profiles(
-        common.silver_tag_count_frame(spark, folder), common.silver_tags_frame(spark, folder)
-    )
+    # the largest count per link ignores repeated rows, so the raw feeds need no de-duplication
+    return reports.tag_profiles(common.raw(spark, folder, "raw_tag_count"), common.raw(spark, folder, "raw_tags"))
 
 
 TAG_RATING_PAIRS_SQL = f"""
@@ -343,9 +342,10 @@ FROM g QUALIFY rank <= 20
 
 def popular_genres(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty tags whose movies received the most ratings."""
+    # distinct (movie, tag) pairs ignore repeated link and tag rows; ratings are counted distinct
     return analytics.popular_genres(
-        common.silver_tag_count_frame(spark, folder),
-        common.silver_tags_frame(spark, folder),
+        common.raw(spark, folder, "raw_tag_count"),
+        common.raw(spark, folder, "raw_tags"),
         common.silver_ratings_frame(spark, folder),
     )
 
@@ -523,6 +523,6 @@ def movie_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         common.raw(spark, folder, "raw_metadata"),
         common.silver_ratings_frame(spark, folder),
         common.silver_reviews_frame(spark, folder),
-        common.silver_tag_count_frame(spark, folder),
-        common.silver_tags_frame(spark, folder),
+        common.raw(spark, folder, "raw_tag_count"),
+        common.raw(spark, folder, "raw_tags"),
     )
