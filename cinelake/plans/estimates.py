@@ -15,9 +15,10 @@ def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_users_per_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Rated movies and estimated distinct raters per tag text."""
+    # distinct (tag, movie) pairs and HLL sketches both ignore repeated raw rows
     return sketches.approx_distinct_users_per_tag(
         common.raw(spark, folder, "raw_tag_count"),
-        common.silver_tags_frame(spark, folder),
+        common.raw(spark, folder, "raw_tags"),
         common.raw(spark, folder, "raw_ratings"),
     )
 
