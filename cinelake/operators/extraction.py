@@ -39,6 +39,7 @@ RANGE_MATCH_BUCKET = 1024
 
 
 def result_count_of(body) -> F.Column:
+    """Elements of a body's ``results`` array; 0 when the key is absent, null or not an array."""
     return F.coalesce(F.json_array_length(F.get_json_object(body, "$.results")), F.lit(0))
 
 
