@@ -2,6 +2,5 @@
 
 Each module holds one operator: a function from DataFrames to a DataFrame with its
 parameters as arguments, and beside it a job that reads the tables of a folder.
-Tasks that run Python import this package, so install it on the workers or ship it
-with ``--py-files``.
+The package is sent to the workers with the first task that runs Python.
 """

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.spans import SPANS_TYPE, Span, as_rows, report
-from cinelake.llm.texts import map_batches
+from cinelake.llm.texts import map_batches, text_column
 
 BASE_KINDS = ["assign", "access", "hex"]
 KINDS = [*BASE_KINDS, "checked_token", "private_key"]
@@ -105,13 +105,8 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with every secret in ``text`` replaced by its kind in angle brackets; rows and columns stay."""
-
-    @F.pandas_udf("string")
-    def mask(texts):
-        return texts.map(masked, na_action="ignore")
-
-    return documents.withColumn("text", mask("text"))
+    """``documents`` with every secret in ``text`` replaced by its kind in angle brackets; nulls stay null."""
+    return documents.withColumn("text", F.when(F.col("text").isNotNull(), text_column("string", masked)))
 
 
 def masked(text: str) -> str:

@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.texts import map_batches
+from cinelake.llm.texts import map_batches, text_column
 
 UNDETERMINED = "und"
 #: Labelled documents of each language that the models are fitted on, at most about so many.
@@ -109,27 +109,19 @@ def mixture(likelihood: np.ndarray, penalty: float = PENALTY) -> dict[int, float
     return dict(zip(chosen, map(float, shares), strict=True))
 
 
-def identify(documents: DataFrame, languages: list[str], models: np.ndarray, penalty: float = PENALTY) -> DataFrame:
-    """Per row: ``doc_id``, ``lang_pred``, ``score`` and ``shares``, the share of each language in the text."""
-
-    def run(batches: Iterator[list[list]]) -> Iterator[dict[str, list]]:
-        table = np.ascontiguousarray(models.T)
-        for ids, texts in batches:
-            found = []
-            for text in texts:
-                grams, starts = _letters(text or "")
-                found.append(mixture(np.add.reduceat(table[grams], starts), penalty) if len(grams) and languages else {})
-            best = [max(f, key=f.__getitem__, default=None) for f in found]
-            yield {
-                "doc_id": ids,
-                "lang_pred": [UNDETERMINED if b is None else languages[b] for b in best],
-                "score": [0.0 if b is None else min(1.0, f[b]) for f, b in zip(found, best, strict=True)],
-                "shares": [[(languages[n], share) for n, share in f.items()] for f in found],
-            }
-
-    return map_batches(
-        documents, ["doc_id", "text"], "doc_id long, lang_pred string, score double, shares map<string, double>", run
-    )
+def identify(languages: list[str], models: np.ndarray, penalty: float = PENALTY) -> Column:
+    """Struct for the column ``text``: ``lang_pred``, ``score`` and ``shares``, the share of each language."""
+    table = np.ascontiguousarray(models.T)
+
+    def predict(text: str) -> tuple[str, float, list[tuple[str, float]]]:
+        grams, starts = _letters(text)
+        if not len(grams) or not languages:
+            return UNDETERMINED, 0.0, []
+        found = mixture(np.add.reduceat(table[grams], starts), penalty)
+        best = max(found, key=found.__getitem__)
+        return languages[best], min(1.0, found[best]), [(languages[n], share) for n, share in found.items()]
+
+    return text_column("lang_pred string, score double, shares map<string, double>", predict)
 
 
 def held_out() -> Column:
@@ -140,5 +132,7 @@ def held_out() -> Column:
 def language_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document of the folder, learned from those that are not held out."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    found = identify(documents, *fit_models(documents.filter(~held_out())))
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "shares")
+    found = identify(*fit_models(documents.filter(~held_out())))
+    return documents.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", "found.*"
+    )

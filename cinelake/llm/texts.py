@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+import cinelake
 from cinelake.session import ensure_checkpoint_dir
 
 #: Odd multiplier that mixes the words of a window; overflow wraps.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+@lru_cache(None)
+def _shipped(application: str) -> None:
+    package = Path(cinelake.__file__).parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='cinelake-')}/cinelake", "zip", package.parent, package.name)
+    SparkSession.active().sparkContext.addPyFile(archive)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, which need not have it; Spark copies it from the driver once."""
+    _shipped(spark.sparkContext.applicationId)
+
+
 def map_batches(
     df: DataFrame, columns: list[str], schema: str, work: Callable[[Iterator[list[list]]], Iterable[dict[str, list]]]
 ) -> DataFrame:
@@ -25,6 +43,7 @@ def map_batches(
     ``work`` gets the batches as lists of column values and yields dicts of columns
     that follow ``schema``.  Batches are bounded by Spark's Arrow batch settings.
     """
+    ship_package(df.sparkSession)
     struct = _parse_datatype_string(schema)
     assert isinstance(struct, StructType)
     arrow = to_arrow_schema(struct)
@@ -36,6 +55,30 @@ def map_batches(
     return df.select(*columns).mapInArrow(run, struct)
 
 
+def text_column(schema: str, work: Callable[[str], tuple | str], text: str = "text") -> Column:
+    """``work`` applied to each text, null counted as empty; the other columns of a row stay in the JVM.
+
+    ``schema`` is one type, or the fields of a struct whose values ``work`` returns in order.
+    """
+    ship_package(SparkSession.active())
+    kind = _parse_datatype_string(schema)
+    arrow = to_arrow_type(kind)
+
+    def run(texts: pa.Array) -> pa.Array:
+        found = [work(value or "") for value in texts.to_pylist()]
+        if not isinstance(kind, StructType):
+            return pa.array(found, arrow)
+        columns = zip(*found, strict=True) if found else ((),) * len(arrow)
+        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], fields=list(arrow))
+
+    return F.arrow_udf(run, kind)(F.col(text))
+
+
+def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast if it has few rows; otherwise Spark plans the join by size."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def kept_once(df: DataFrame) -> DataFrame:
     """The rows computed once and stored in the shared checkpoint folder, so later reads survive lost executors."""
     ensure_checkpoint_dir(df.sparkSession)
