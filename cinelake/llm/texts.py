@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 import cinelake
-from cinelake.session import ensure_checkpoint_dir
+from cinelake.session import new_run_folder
 
 #: Odd multiplier that mixes the words of a window; overflow wraps.
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -80,9 +80,14 @@ def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
 
 
 def kept_once(df: DataFrame) -> DataFrame:
-    """The rows computed once and stored in the shared checkpoint folder, so later reads survive lost executors."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The rows computed once and stored as a table in the shared folder of the session.
+
+    Later steps read the table: a lost executor costs no earlier step, plans stay short
+    in loops, and joins are planned by the real size.
+    """
+    folder = new_run_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def word_hashes(text: str) -> np.ndarray:
