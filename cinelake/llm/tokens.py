@@ -34,7 +34,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -67,26 +67,26 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
 
 
 class Pieces(dict):
-    """Ids and places of the tokens of each piece, worked out when first asked for."""
+    """The ids of each piece, worked out when first asked for."""
 
     def __init__(self, definition: str, pattern: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.split = regex.compile(pattern)
 
-    def __missing__(self, piece: str) -> tuple[list[int], list[tuple[int, int]]]:
+    def __missing__(self, piece: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
             self.clear()
-        encoded = self.tokenizer.encode(piece, add_special_tokens=False)
-        self[piece] = found = (encoded.ids, encoded.offsets)
-        return found
+        self[piece] = ids = tuple(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        return ids
 
     def ids(self, text: str) -> list[int]:
-        return list(chain.from_iterable([self[piece][0] for piece in self.split.findall(text)]))
+        return list(chain.from_iterable(map(self.__getitem__, self.split.findall(text))))
 
     def places(self, text: str) -> list[tuple[int, int]]:
         """Start and end of each token in code points; the parts of a split character share its place."""
-        return [(m.start() + a, m.start() + b) for m in self.split.finditer(text) for a, b in self[m[0]][1]]
+        found = ((m.start(), self.tokenizer.encode(m[0], add_special_tokens=False)) for m in self.split.finditer(text))
+        return [(start + a, start + b) for start, piece in found for a, b in piece.offsets]
 
 
 @lru_cache(2)
