@@ -65,13 +65,14 @@ def text_column(schema: str, work: Callable[[str], tuple | str], text: str = "te
     arrow = to_arrow_type(kind)
 
     def run(texts: pa.Array) -> pa.Array:
-        found = [work(value or "") for value in texts.to_pylist()]
+        found = [work(value.as_py() or "") for value in texts]
         if not isinstance(kind, StructType):
             return pa.array(found, arrow)
         columns = zip(*found, strict=True) if found else ((),) * len(arrow)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], fields=list(arrow))
 
-    return F.arrow_udf(run, kind)(F.col(text))
+    # Spark repeats deterministic functions in filters above them.
+    return F.arrow_udf(run, kind).asNondeterministic()(F.col(text))
 
 
 def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
