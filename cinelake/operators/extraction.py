@@ -9,7 +9,7 @@ so page bodies cross the network at most once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import is_json_object, json_has_key, landing_key
@@ -33,6 +33,8 @@ LANDED_FIELDS = (
     ("vote_count", "vote_count"),
 )
 
+# Pages per block when runs of failed pages are looked for.
+RUN_BLOCK = 10_000
 DEFAULT_RANGE_WIDTH = 100
 # Pages per bucket when matching pages to the ranges that contain them.
 RANGE_MATCH_BUCKET = 1024
@@ -182,6 +184,31 @@ def requested_ranges(messages: DataFrame) -> DataFrame:
     return messages.filter("valid").select("start_page", "end_page").distinct()
 
 
+def refetch_ranges(ranges: DataFrame, outcomes: DataFrame, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """New page ranges, with their queue messages, over the pages of ``ranges`` without a usable response.
+
+    Failed pages with consecutive numbers form a run, and each run is cut into ranges of
+    ``width`` pages.  Runs are found per block of pages; only those that touch the border
+    of a block, at most two for each, are compared across blocks.
+    """
+    page = F.col("page_number")
+    asked = ranges.select(F.explode(F.sequence("start_page", "end_page")).alias("page_number")).distinct()
+    failed = asked.join(outcomes.filter("usable").select("page_number"), "page_number", "left_anti")
+    block = F.floor(page / RUN_BLOCK)
+    step = page - F.row_number().over(Window.partitionBy(block).orderBy(page))
+    runs = failed.select(page, block.alias("block"), step.alias("run")).groupBy("block", "run")
+    runs = runs.agg(F.min(page).alias("first"), F.max(page).alias("last"))
+    at_border = (F.col("first") % RUN_BLOCK == 0) | ((F.col("last") + 1) % RUN_BLOCK == 0)
+    in_order = Window.orderBy("first")
+    begins = F.coalesce((F.col("first") != F.lag("last").over(in_order) + 1).cast("int"), F.lit(1))
+    border = runs.filter(at_border).withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order))
+    border = border.groupBy("run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    whole = runs.filter(~at_border).select("first", "last").union(border.select("first", "last"))
+    starts = whole.select("last", F.explode(F.sequence("first", "last", F.lit(width).cast("bigint"))).alias("start_page"))
+    cut = starts.select("start_page", F.least(F.col("start_page") + (width - 1), "last").alias("end_page"))
+    return cut.withColumn("body", F.format_string('{"start_page": %d, "end_page": %d}', "start_page", "end_page"))
+
+
 def pages_in_ranges(ranges: DataFrame, pages: DataFrame, bucket: int = RANGE_MATCH_BUCKET) -> DataFrame:
     """Pair each range with the pages inside it, by an equi-join on page buckets.
 

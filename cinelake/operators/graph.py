@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from cinelake.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
 
-
-def connected_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Per member: the smallest member of its component and the component's size.
 
     ``memberships`` holds (name, item_id) links; two names are connected when they
@@ -28,7 +26,8 @@ def connected_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -
     ensure_checkpoint_dir(memberships.sparkSession)
     links = memberships.select("name", "item_id").distinct().checkpoint(eager=True)
     labels = links.select("name").distinct().withColumn("label", F.col("name")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         per_movie = links.join(labels, "name").groupBy("item_id").agg(F.min("label").alias("m"))
         offered = links.join(per_movie, "item_id").groupBy("name").agg(F.min("m").alias("m"))
         lowered = labels.join(offered, "name", "left").select(
@@ -42,10 +41,6 @@ def connected_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -
             F.col("label") != F.col("before")
         ).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "name", F.col("label").alias("component"), "component_size"

@@ -60,7 +60,7 @@ def silver_frames(spark: SparkSession, folder: str) -> Silver:
 
 
 def store_for(spark: SparkSession, job: str, store_root: str | None) -> TableStore:
-    return TableStore(spark, store_root or new_run_folder(spark, job))
+    return TableStore(spark, store_root or new_run_folder(spark, job), scratch=store_root is None)
 
 
 def run_together(steps: list[Callable[[], None]]) -> None:

@@ -203,6 +203,12 @@ def quarantine_bad_pages(spark: SparkSession, folder: str, store_root: str | Non
     return spark.read.schema(bad.schema).parquet(path)
 
 
+def refetch_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Page-range messages for the requested pages that were not fetched usably, and for no others."""
+    outcomes = X.page_fetch_outcome(_pages(spark, folder))
+    return X.refetch_ranges(X.requested_ranges(_messages(spark, folder)), outcomes)
+
+
 def land_json(
     spark: SparkSession, folder: str, run_date: str | None = None, landing_root: str | None = None
 ) -> DataFrame:
@@ -216,7 +222,7 @@ def land_json(
     day = run_date or X.run_date_of(pages)
     root = landing_root or new_run_folder(spark, "landing")
     movies = X.extract_movies(_messages(spark, folder), X.unnest_results(pages))
-    write_landing(movies, root, day)
+    write_landing(movies, root, day, X.requested_ranges(_messages(spark, folder)))
     return X.landed_ranges(read_landing(spark, root, day), day)
 
 
@@ -263,9 +269,9 @@ def bronze_movies(
     """The paged extraction end to end: plan ranges, fetch with retries, land, report.
 
     Ranges of ``width`` pages cover the pages the log knows of; every page is fetched
-    by the retrying scan (replaying the log); the movie records of a range are
-    landed under the run date only when all its pages were fetched usably, and
-    every range gets a status: 200 when landed, 500 when a page failed.  The
+    by the retrying scan (replaying the log).  The movie records of every usable page
+    are landed under the run date, and every range gets a status: 200 when all its
+    pages were fetched, 500 when one failed and has to be fetched again.  The
     fetched pages are written once and everything after reads that copy, so the
     fetch is never repeated by a recomputation.
     """
@@ -279,13 +285,12 @@ def bronze_movies(
     per_range = fetched.groupBy("start_page", "end_page").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("error").isNotNull()).alias("failed_pages")
     )
-    complete = per_range.filter(F.col("failed_pages") == 0).select("start_page", "end_page")
     records = X.unnest_bodies(fetched.filter(F.col("error").isNull()).select("page_number", "body"))
-    movies = X.pages_in_ranges(complete, records).select(
+    movies = X.pages_in_ranges(ranges, records).select(
         "start_page", "end_page", *[F.col(src).alias(name) for name, src in X.LANDED_FIELDS]
     )
     landing = f"{root}/landing"
-    write_landing(movies, landing, day)
+    write_landing(movies, landing, day, ranges)
     landed = read_landing(spark, landing, day).groupBy("start_page", "end_page").agg(
         F.count(F.lit(1)).alias("landed_rows")
     )

@@ -51,7 +51,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, columns: list[str], how:
 
 def new_silver_rows(store: TableStore, spec: T.TableSpec, batch: DataFrame) -> DataFrame:
     """Cleaned batch rows not already stored, compared as whole rows (null equals null)."""
-    stored = store.read(spec)
+    stored = store.read(spec, missing_ok=True)
     if spec.partition_by:
         values = [r[0] for r in batch.select(spec.partition_by).distinct().collect()]
         present = [v for v in values if v is not None]

@@ -54,14 +54,14 @@ def read_feed(spark: SparkSession, folder: str, name: str, feed_format: str | No
 
 
 def stream_feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw feed read as a stream of files; new files in the folder become new micro-batches."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    """A raw feed read as a stream of files; new files become new micro-batches.
+
+    The feed may be one file, several files, or folders of part files, all named after it.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def stream_folder(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.extraction import LANDED_FIELDS
@@ -14,21 +14,26 @@ LANDED_SCHEMA = (
 )
 
 
-def write_landing(movies: DataFrame, root: str, run_date: str) -> None:
+def write_landing(movies: DataFrame, root: str, run_date: str, ranges: DataFrame | None = None) -> None:
     """Land movie records as JSON Lines, one folder per run date and page range.
 
     Dynamic partition overwrite replaces only the ranges present in ``movies`` for
     that date; other ranges and dates stay.  Null fields are written as JSON null.
+    ``ranges`` lists all ranges that were asked for: those without any record are
+    replaced by a blank file, so records of an earlier run do not outlive them.
     """
-    fields = [name for name, _ in LANDED_FIELDS]
-    (
-        movies.select(*[F.col(f"`{n}`") for n in fields], F.lit(run_date).alias("run_date"), "start_page", "end_page")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy("run_date", "start_page", "end_page")
-        .json(root)
-    )
+    keys = ["start_page", "end_page"]
+
+    def replacing(rows: DataFrame) -> DataFrameWriter:
+        dated = rows.withColumn("run_date", F.lit(run_date)).hint("rebalance", *map(F.col, keys))
+        writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        return writer.partitionBy("run_date", *keys)
+
+    records = movies.select(*[F.col(f"`{name}`") for name, _ in LANDED_FIELDS], *keys)
+    replacing(records).option("ignoreNullFields", "false").json(root)
+    if ranges is not None:
+        blank = ranges.select(*keys).distinct().join(movies.select(*keys).distinct(), keys, "left_anti")
+        replacing(blank.select(F.lit("").alias("value"), *keys)).text(root)
 
 
 def read_landing(spark: SparkSession, root: str, run_date: str) -> DataFrame:

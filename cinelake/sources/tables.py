@@ -24,13 +24,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+
+from cinelake.session import new_run_folder
 
 
 class SchemaMismatch(ValueError):
     """A batch whose columns or types differ from the table it is written to."""
 
 
+class MissingTable(LookupError):
+    """A table that was never written, or whose last write broke off."""
+
+
+class TableTaken(ValueError):
+    """A table name that the catalog already uses for other data."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     database: str
@@ -108,6 +117,8 @@ def check_schema(df: DataFrame, spec: TableSpec) -> None:
 # Session setting naming the table format; "parquet" unless a cluster provides another,
 # such as "delta", whose own log then makes overwrites atomic.
 FORMAT_CONF = "cinelake.tableFormat"
+# Table property of tables registered from a scratch store.
+SCRATCH = "cinelake.scratch"
 # Plain file formats: read with the declared schema so partition values keep their types.
 # Table formats with their own schema log (such as delta) are read as stored.
 FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
@@ -116,8 +127,10 @@ FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
 class TableStore:
     """Tables of both layers below one root folder, in Parquet or the configured format."""
 
-    def __init__(self, spark: SparkSession, root: str, table_format: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, table_format: str | None = None, scratch: bool = False):
+        """``scratch`` marks a store of one run, whose registered tables later runs may replace."""
         self.spark = spark
+        self.scratch = scratch
         self.root = root.rstrip("/")
         self.format = (table_format or spark.conf.get(FORMAT_CONF, "parquet")).lower()
 
@@ -142,7 +155,17 @@ class TableStore:
         self._refresh_if_registered(spec)
 
     def overwrite(self, df: DataFrame, spec: TableSpec) -> None:
-        """Replace the whole table with the batch."""
+        """Replace the whole table with the batch.
+
+        A file format deletes the old rows before it writes new ones.  So where a table
+        is stored already, the batch is first worked out and stored beside it: if that
+        fails, the old rows stay.  ``read`` refuses a table whose replacement broke off.
+        """
+        check_schema(df, spec)
+        if self.format in FILE_FORMATS and self._exists(self.path(spec)):
+            staged = f"{new_run_folder(self.spark, 'staged')}/{spec.name}"
+            df.write.parquet(staged)
+            df = self.spark.read.schema(df.schema).parquet(staged)
         self._write(df, spec, "overwrite")
         self._refresh_if_registered(spec)
 
@@ -166,37 +189,55 @@ class TableStore:
             self.recover_partitions(spec)
             self.spark.catalog.refreshTable(spec.qualified_name)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The stored rows with the declared types; an empty frame if nothing was written."""
-        try:
-            if self.format in FILE_FORMATS:
-                return self.spark.read.format(self.format).schema(spec.struct()).load(self.path(spec))
-            stored = self.spark.read.format(self.format).load(self.path(spec))
-            return stored.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct().fields])
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return self.spark.createDataFrame([], spec.struct())
+    def _exists(self, path: str) -> bool:
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(found)
+
+    def read(self, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
+        """The stored rows with the declared types.
+
+        Raises ``MissingTable`` if the table was never written, unless ``missing_ok`` asks
+        for an empty frame then, and always if its last replacement did not end.
+        """
+        path = self.path(spec)
+        if not self._exists(path):
+            if missing_ok:
+                return self.spark.createDataFrame([], spec.struct())
+            raise MissingTable(f"{spec.qualified_name} is not stored at {path}")
+        if self.format in FILE_FORMATS:
+            if not self._exists(f"{path}/_SUCCESS"):
+                raise MissingTable(f"the last write of {spec.qualified_name} at {path} did not end; write it again")
+            return self.spark.read.format(self.format).schema(spec.struct()).load(path)
+        stored = self.spark.read.format(self.format).load(path)
+        return stored.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct().fields])
 
     # Catalog -------------------------------------------------------------
 
     def create_database(self, database: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog/{database}.db'")
 
-    def register(self, spec: TableSpec) -> None:
+    def _replaceable(self, spec: TableSpec, replace: bool) -> bool:
+        """Whether the registered table may point elsewhere; only external ones keep their files then."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified_name}").collect()
+        told = {row["col_name"]: row["data_type"] or "" for row in rows}
+        return told.get("Type") == "EXTERNAL" and (replace or f"{SCRATCH}=true" in told.get("Table Properties", ""))
+
+    def register(self, spec: TableSpec, replace: bool = False) -> None:
         """Register the table under its name, idempotently, with every partition visible.
 
-        A table of that name that points at another location is re-pointed here;
-        dropping an external table never deletes its files.
+        Raises ``TableTaken`` if the name belongs to other data.  An external table is
+        pointed here instead if ``replace`` asks for it, or if it came from a scratch store.
         """
         self.create_database(spec.database)
         location = self.path(spec)
         if self.spark.catalog.tableExists(spec.qualified_name) and not self._registered_here(spec):
+            if not self._replaceable(spec, replace and not self.scratch):
+                raise TableTaken(f"{spec.qualified_name} is registered at {self._location_of(spec)}")
             self.spark.sql(f"DROP TABLE {spec.qualified_name}")
         partitioned = f" PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {spec.qualified_name} ({spec.schema}) USING {self.format}"
-            f"{partitioned} LOCATION '{location}'"
+            f"{partitioned} LOCATION '{location}' TBLPROPERTIES ('{SCRATCH}' = '{str(self.scratch).lower()}')"
         )
         self.recover_partitions(spec)
 

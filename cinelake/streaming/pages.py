@@ -120,7 +120,7 @@ def range_ingest_stream(
         wanted = X.pages_in_ranges(ranges, api_pages.select("page_number").distinct()).select("page_number")
         log = api_pages.join(wanted.distinct(), "page_number", "left_semi")
         movies = X.extract_movies(messages, X.unnest_results(log))
-        write_landing(movies, landing_root, run_date)
+        write_landing(movies, landing_root, run_date, ranges)
         report = X.range_ingest_status(messages, X.page_fetch_outcome(log)).withColumn(
             "landing_key", landing_key(F.lit(run_date).cast("date"), "start_page", "end_page")
         )

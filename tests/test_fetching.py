@@ -99,7 +99,7 @@ def test_stream_ingest_matches_reference_sql(spark, name):
     assert spark_rows(streams.stream_ingest(spark, folder)) == sql_rows(folder, streams.STREAM_INGEST_SQL)
 
 
-def test_bronze_movies_lands_only_complete_ranges(spark, tmp_path):
+def test_bronze_movies_lands_every_usable_page(spark, tmp_path):
     folder = data_dir("sf0.1")
     got = {(r.start_page, r.end_page): r for r in extraction.bronze_movies(spark, folder, store_root=str(tmp_path)).collect()}
     con = duck(folder)
@@ -121,5 +121,5 @@ def test_bronze_movies_lands_only_complete_ranges(spark, tmp_path):
                 failed += 1
             else:
                 records += len(json.loads(body).get("results") or [])
-        expected[(start, end)] = (end - start + 1, failed, 200 if failed == 0 else 500, records if failed == 0 else 0)
+        expected[(start, end)] = (end - start + 1, failed, 200 if failed == 0 else 500, records)
     assert {k: (r.pages, r.failed_pages, r.status, r.landed_rows) for k, r in got.items()} == expected
