@@ -9,7 +9,7 @@ Error texts are passed through a redaction step so credentials in URLs never
 reach logs or tables.
 
 The fetch itself is injected: ``fetch(row, attempt) -> (status, body)`` receives
-the page's row (a pandas Series with at least ``page_number``) and the attempt
+the page's row (a dict with at least ``page_number``) and the attempt
 number.  ``http_fetcher`` builds one for a live API; a replay of a fetch log is
 another.
 """
@@ -26,7 +26,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 
-Fetch = Callable[[pd.Series, int], tuple[int | None, str | None]]
+Fetch = Callable[[dict, int], tuple[int | None, str | None]]
 
 FETCHED_SCHEMA = (
     "start_page bigint, end_page bigint, page_number bigint, attempts bigint, status bigint, body string, error string"
@@ -41,7 +41,7 @@ CREDENTIAL_IN_URL = r"(?i)\b(api_key|apikey|key|token|secret|password)=[^&\s)'\"
 def http_fetcher(url_template: str, secret: str | None = None, timeout: float = REQUEST_TIMEOUT) -> Fetch:
     """A fetch that GETs ``url_template.format(page=...)``; ``secret`` fills ``{secret}`` and is redacted."""
 
-    def fetch(row: pd.Series, _attempt: int) -> tuple[int | None, str | None]:
+    def fetch(row: dict, _attempt: int) -> tuple[int | None, str | None]:
         url = url_template.format(page=int(row["page_number"]), secret=secret or "")
         try:
             with urllib.request.urlopen(url, timeout=timeout) as response:
@@ -82,7 +82,7 @@ def fetch_pages(
     def run(batches):
         for pdf in batches:
             out = []
-            for _, row in pdf.iterrows():
+            for row in pdf.to_dict("records"):
                 status = body = error = None
                 attempts = 0
                 while attempts < max_attempts:
@@ -107,14 +107,14 @@ def fetch_pages(
                 out, columns=["start_page", "end_page", "page_number", "attempts", "status", "body", "error"]
             ).astype({"attempts": "int64"})
 
-    spread = pages.repartition(concurrency) if concurrency else pages
-    return spread.mapInPandas(run, FETCHED_SCHEMA)
+    tasks = concurrency or pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(tasks).mapInPandas(run, FETCHED_SCHEMA)
 
 
 def log_replay() -> Fetch:
     """A fetch that serves attempt ``n`` of a page from its logged attempts (column ``log``, in order)."""
 
-    def fetch(row: pd.Series, attempt: int) -> tuple[int | None, str | None]:
+    def fetch(row: dict, attempt: int) -> tuple[int | None, str | None]:
         logged = row["log"]
         if logged is None or attempt > len(logged):
             raise LookupError(f"no response logged for page {int(row['page_number'])} attempt {attempt}")

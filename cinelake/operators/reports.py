@@ -249,18 +249,22 @@ def user_activity(ratings: DataFrame) -> DataFrame:
 def ratings_by_month(ratings: DataFrame) -> DataFrame:
     """Rows, non-null ratings, mean, distinct raters and movies per UTC calendar month.
 
-    The two distinct counts are separate two-level aggregations joined on the month,
-    instead of one aggregation that would copy every row once per distinct column.
+    Ratings are first summed per month and rater, which gives all columns but the number
+    of movies.  That is a second two-level aggregation joined on the month, instead of one
+    aggregation that would copy every row once per distinct column.
     """
     dated = ratings.withColumn("month", utc_month("rated_at"))
-    base = dated.groupBy("month").agg(
-        F.count(F.lit(1)).alias("rating_rows"),
-        F.count("rating").alias("num_ratings"),
-        safe_ratio(F.sum("rating"), F.count("rating")).alias("avg_rating"),
+    per_user = dated.groupBy("month", "user_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n"), F.sum("rating").alias("s")
+    )
+    base = per_user.groupBy("month").agg(
+        F.sum("n_rows").alias("rating_rows"),
+        F.sum("n").alias("num_ratings"),
+        safe_ratio(F.sum("s"), F.sum("n")).alias("avg_rating"),
+        F.count(F.lit(1)).alias("users"),
     )
-    users = dated.select("month", "user_id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("users"))
     items = dated.select("month", "item_id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("items"))
-    return base.join(users, "month").join(items, "month").select(
+    return base.join(items, "month").select(
         "month", "rating_rows", "num_ratings", "avg_rating", "users", "items"
     )
 

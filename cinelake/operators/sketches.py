@@ -19,6 +19,8 @@ from cinelake.functions.columns import decade
 # Small sets are held as exact coupon lists, so a movie with few raters is counted
 # almost exactly; large ones stay within a fraction of a percent.
 SKETCH_LG_K = 16
+# Sketches that are copied along every tag link are a quarter of the size, with twice the error.
+LINKED_SKETCH_LG_K = 14
 # A heavy hitter holds at least one rating row in this many.
 HEAVY_ONE_IN = 100
 
@@ -33,7 +35,7 @@ def approx_distinct_raters(raw_ratings: DataFrame) -> DataFrame:
 
 def approx_distinct_users_per_tag(tag_count: DataFrame, tags: DataFrame, raw_ratings: DataFrame) -> DataFrame:
     """Per tag text: exact rated movies and an estimate of the distinct users who rated them."""
-    sketches = raw_ratings.groupBy("item_id").agg(F.hll_sketch_agg("user_id", SKETCH_LG_K).alias("sketch"))
+    sketches = raw_ratings.groupBy("item_id").agg(F.hll_sketch_agg("user_id", LINKED_SKETCH_LG_K).alias("sketch"))
     links = tag_count.select("item_id", "tag_id").distinct().join(tags.select("tag_id", "tag"), "tag_id")
     per_movie = links.select("tag", "item_id").distinct().join(sketches, "item_id")
     return per_movie.groupBy("tag").agg(
