@@ -64,6 +64,13 @@ def _record(page_id: int, url: str | None, payload: bytes, digest: str, first: i
     return packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+def _storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, given as a path or a URI, and the path there."""
+    if ":/" in folder:
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), folder
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as archives; returns path and number of records of each file."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -75,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     rows = pages.join(firsts, "digest", "left").withColumn("first", refers)
 
     def write(batches: Iterator[list[list]]) -> Iterator[dict[str, list]]:
-        store, top = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        store, top = _storage(folder)
         store.create_dir(top, recursive=True)
         out, path, size, n = None, "", 0, 0
         for columns in batches:
@@ -93,7 +100,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield {"path": [path], "records": [n]}
 
-    return kept_once(map_batches(rows, ["page_id", "url", "payload", "digest", "first"], "path string, records long", write))
+    columns = ["page_id", "url", "payload", "digest", "first"]
+    return kept_once(map_batches(rows, columns, "path string, records long", write))
 
 
 class _Member:
@@ -179,7 +187,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     names = [field.split()[0] for field in schema.split(", ")]
 
     def read(batches: Iterator[list[list]]) -> Iterator[dict[str, list]]:
-        store = fs.FileSystem.from_uri(folder)[0] if "://" in folder or folder.startswith("file:") else fs.LocalFileSystem()
+        store, _ = _storage(folder)
         for (paths,) in batches:
             for path in paths:
                 with store.open_input_stream(path, compression=None) as source:
