@@ -41,7 +41,8 @@ def _letters(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = np.where(is_letter, points, 32).astype(np.uint32)
     at = np.flatnonzero(is_letter)
     before = np.where(is_letter[at - 1], points[at - 2], 32) if len(at) else at
-    mixed = (points[at] * np.uint32(2654435761)) ^ (points[at - 1] * np.uint32(40503)) ^ (before.astype(np.uint32) * np.uint32(69069))
+    mixed = points[at] * np.uint32(2654435761) ^ points[at - 1] * np.uint32(40503)
+    mixed ^= before.astype(np.uint32) * np.uint32(69069)
     mixed ^= mixed >> np.uint32(15)
     return mixed % TABLE, np.flatnonzero(~is_letter[at - 1]) if len(at) else at
 

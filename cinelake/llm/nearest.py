@@ -77,7 +77,8 @@ def _meet(key: tuple, queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -
         values = np.take_along_axis(vectors.T, order, 1)
         for query_id, vector in zip(queries["vec_id"], queries["vector"], strict=True):
             # One more than asked for, or as many as repeat the query: its own rows drop out.
-            found, scores = read_lists(np.asarray(vector, np.int64), order, values, vectors, ids, k + int((ids == query_id).sum()))
+            more = int((ids == query_id).sum())
+            found, scores = read_lists(np.asarray(vector, np.int64), order, values, vectors, ids, k + more)
             rows += [(query_id, v, s) for v, s in zip(found, scores, strict=True) if v != query_id][:k]
     return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 

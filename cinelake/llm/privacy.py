@@ -132,13 +132,14 @@ def revealing_terms(
     documents: DataFrame, entities: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS
 ) -> DataFrame:
     """(term): words that reveal an entity of ``entities``, by their counts in ``documents``."""
-    near = entities.select(F.explode("contexts").alias("c")).select("c.entity", "c.place", F.explode("c.terms").alias("term"))
+    found = entities.select(F.explode("contexts").alias("c")).select("c.*")
+    near = found.select("entity", "place", F.explode("terms").alias("term"))
     together = near.groupBy("entity", "term", "place").agg(F.count(F.lit(1)).alias("n"))
     together = together.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("places"))
     together = kept_once(together.filter(F.col("places") >= contexts))
     if together.isEmpty():
         return together.select("term")
-    totals = entities.select(F.explode("contexts").alias("c")).groupBy("c.entity").agg(F.count(F.lit(1)).alias("entity_n"))
+    totals = found.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n"))
     weighed = together.join(totals, "entity").join(count_terms(documents, together), "term")
     # log p(entity | term) / p(entity), as a share of -log p(entity).
     own = -F.log(F.col("entity_n") / (entities.count() + F.col("entity_n")))
@@ -175,7 +176,8 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, con
         return entities.select("doc_id", "spans")
     marked = mark_terms(documents, terms).withColumnRenamed("doc_id", "marked_id")
     every = F.array_sort(F.concat("spans", F.coalesce("marked", F.array().cast(SPANS_TYPE))))
-    return entities.join(marked, F.col("doc_id").eqNullSafe(F.col("marked_id")), "left").select("doc_id", every.alias("spans"))
+    joined = entities.join(marked, F.col("doc_id").eqNullSafe(F.col("marked_id")), "left")
+    return joined.select("doc_id", every.alias("spans"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

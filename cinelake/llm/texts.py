@@ -69,7 +69,8 @@ def text_column(schema: str, work: Callable[[str], tuple | str], text: str = "te
         if not isinstance(kind, StructType):
             return pa.array(found, arrow)
         columns = zip(*found, strict=True) if found else ((),) * len(arrow)
-        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], fields=list(arrow))
+        values = [pa.array(column, field.type) for column, field in zip(columns, arrow, strict=True)]
+        return pa.StructArray.from_arrays(values, fields=list(arrow))
 
     # Spark repeats deterministic functions in filters above them.
     return F.arrow_udf(run, kind).asNondeterministic()(F.col(text))

@@ -127,7 +127,8 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def run(batches: Iterator[list[list]]) -> Iterator[dict[str, list]]:
         table = token_bytes(Tokenizer.from_str(definition))
         for ids, rows in batches:
-            yield {"doc_id": ids, "text": [b"".join(map(table.__getitem__, row or ())).decode("utf-8", "replace") for row in rows]}
+            spelled = [b"".join(map(table.__getitem__, row or ())) for row in rows]
+            yield {"doc_id": ids, "text": [value.decode("utf-8", "replace") for value in spelled]}
 
     return map_batches(encoded, ["doc_id", "ids"], "doc_id long, text string", run)
 

@@ -18,7 +18,7 @@ def test_unseen_texts_and_mixtures(spark):
 def test_odd_rows(odd_rows, no_rows):
     found = odd_rows.select("text", identify(*fit_models(odd_rows)).alias("f"))
     without = found.filter("text IS NULL OR trim(text) = ''").select("f.lang_pred", "f.score").distinct().collect()
-    assert [tuple(r) for r in without] == [(UNDETERMINED, 0.0)] or {tuple(r) for r in without} == {(UNDETERMINED, 0.0)}
+    assert [tuple(r) for r in without] == [(UNDETERMINED, 0.0)]
     assert found.filter("f.score < 0 OR f.score > 1").count() == 0
     unlearned = odd_rows.select(identify(*fit_models(no_rows)).alias("f")).select("f.lang_pred").distinct().collect()
     assert [r.lang_pred for r in unlearned] == [UNDETERMINED]
