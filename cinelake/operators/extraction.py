@@ -209,6 +209,11 @@ def refetch_ranges(ranges: DataFrame, outcomes: DataFrame, width: int = DEFAULT_
     return cut.withColumn("body", F.format_string('{"start_page": %d, "end_page": %d}', "start_page", "end_page"))
 
 
+def planned_pages(ranges: DataFrame) -> DataFrame:
+    """One row (start_page, end_page, page_number) per page of each range."""
+    return ranges.select("start_page", "end_page", F.explode(F.sequence("start_page", "end_page")).alias("page_number"))
+
+
 def pages_in_ranges(ranges: DataFrame, pages: DataFrame, bucket: int = RANGE_MATCH_BUCKET) -> DataFrame:
     """Pair each range with the pages inside it, by an equi-join on page buckets.
 

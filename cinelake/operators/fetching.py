@@ -10,8 +10,7 @@ reach logs or tables.
 
 The fetch itself is injected: ``fetch(row, attempt) -> (status, body)`` receives
 the page's row (a dict with at least ``page_number``) and the attempt
-number.  ``http_fetcher`` builds one for a live API; a replay of a fetch log is
-another.
+number.  ``http_fetcher`` builds one for a live API.
 """
 
 from __future__ import annotations
@@ -79,47 +78,31 @@ def fetch_pages(
             text = text.replace(secret, "***")
         return re.sub(CREDENTIAL_IN_URL, r"\1=***", text)
 
+    def fetch_one(row: dict) -> tuple[int, int | None, str | None, str | None]:
+        status = body = error = None
+        for attempt in range(1, max_attempts + 1):
+            if attempt > 1 and wait_seconds > 0:
+                time.sleep(wait_seconds)
+            try:
+                status, body = fetch(row, attempt)
+            except Exception as err:
+                status, error = None, redact(f"{type(err).__name__}: {err}")
+            else:
+                if status == 200 and complete_object(body):
+                    return attempt, status, body, None
+                error = "unusable body" if status == 200 else f"status {status}"
+        return max_attempts, status, None, error
+
+    kinds = {"attempts": "int64", "status": "Int64", "body": "object", "error": "object"}
+
     def run(batches):
         for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                status = body = error = None
-                attempts = 0
-                while attempts < max_attempts:
-                    attempts += 1
-                    try:
-                        status, body = fetch(row, attempts)
-                    except Exception as err:
-                        status, body, error = None, None, redact(f"{type(err).__name__}: {err}")
-                    else:
-                        if status == 200 and complete_object(body):
-                            error = None
-                            break
-                        error = "unusable body" if status == 200 else f"status {status}"
-                    if attempts < max_attempts and wait_seconds > 0:
-                        time.sleep(wait_seconds)
-                usable = error is None
-                out.append(
-                    (row["start_page"], row["end_page"], row["page_number"], attempts, status,
-                     body if usable else None, error)
-                )
-            yield pd.DataFrame(
-                out, columns=["start_page", "end_page", "page_number", "attempts", "status", "body", "error"]
-            ).astype({"attempts": "int64"})
+            rows = pdf.to_dict("records")
+            fetched = pdf[["start_page", "end_page", "page_number"]].copy()
+            columns = zip(*map(fetch_one, rows), strict=True) if rows else [[]] * 4
+            for (name, kind), values in zip(kinds.items(), columns, strict=True):
+                fetched[name] = pd.Series(values, fetched.index, kind)
+            yield fetched
 
     tasks = concurrency or pages.sparkSession.sparkContext.defaultParallelism
     return pages.repartition(tasks).mapInPandas(run, FETCHED_SCHEMA)
-
-
-def log_replay() -> Fetch:
-    """A fetch that serves attempt ``n`` of a page from its logged attempts (column ``log``, in order)."""
-
-    def fetch(row: dict, attempt: int) -> tuple[int | None, str | None]:
-        logged = row["log"]
-        if logged is None or attempt > len(logged):
-            raise LookupError(f"no response logged for page {int(row['page_number'])} attempt {attempt}")
-        entry = logged[attempt - 1]
-        status = entry["status"]
-        return (None if status is None else int(status)), entry["body"]
-
-    return fetch

@@ -1,8 +1,8 @@
 """Extraction jobs over the queue deliveries and the page fetch log.
 
-The live fetch cannot run here, so the jobs start from the two logs the fetch
-leaves behind: ``range_inbox`` (deliveries of page-range messages) and
-``api_pages`` (one row per fetch attempt with its status and body).
+``extract_movies`` fetches pages from an API and lands their records.  The other jobs
+start from the two logs that fetching leaves behind: ``range_inbox`` (deliveries of
+page-range messages) and ``api_pages`` (one row per fetch attempt with its status and body).
 """
 
 from __future__ import annotations
@@ -226,72 +226,41 @@ def land_json(
     return X.landed_ranges(read_landing(spark, root, day), day)
 
 
-def paged_scan_retry(
-    spark: SparkSession, folder: str, max_attempts: int = fetching.MAX_ATTEMPTS, concurrency: int | None = None
-) -> DataFrame:
-    """Fetch every page of the requested ranges with bounded retries, replaying the fetch log.
-
-    The pages of the valid ranges in the delivery log are fetched by the retrying
-    page scan; the fetch serves each attempt from the logged responses of that
-    page, in attempt order, so the retry policy can be replayed and audited
-    against what the API actually returned.  A page whose log runs out before a
-    usable response counts as a failed request.
-    """
-    ranges = X.requested_ranges(_messages(spark, folder))
-    return _replayed_scan(spark, folder, ranges, max_attempts, concurrency)
-
-
-def _replayed_scan(
-    spark: SparkSession, folder: str, ranges: DataFrame, max_attempts: int, concurrency: int | None
-) -> DataFrame:
-    pages = ranges.select(
-        "start_page", "end_page", F.explode(F.sequence("start_page", "end_page")).alias("page_number")
-    )
-    logged = (
-        _pages(spark, folder)
-        .groupBy("page_number")
-        .agg(F.array_sort(F.collect_set(F.struct("attempt", "status", "body"))).alias("log"))
-    )
-    work = pages.join(logged, "page_number", "left").select("start_page", "end_page", "page_number", "log")
-    return fetching.fetch_pages(
-        work, fetching.log_replay(), max_attempts=max_attempts, wait_seconds=0, concurrency=concurrency
-    )
-
-
-def bronze_movies(
-    spark: SparkSession,
-    folder: str,
-    width: int = X.DEFAULT_RANGE_WIDTH,
-    run_date: str | None = None,
+def extract_movies(
+    pages: DataFrame,
+    fetch: fetching.Fetch,
+    root: str,
+    run_date: str,
     max_attempts: int = fetching.MAX_ATTEMPTS,
-    store_root: str | None = None,
+    wait_seconds: float = fetching.WAIT_SECONDS,
+    concurrency: int | None = None,
+    secret: str | None = None,
 ) -> DataFrame:
-    """The paged extraction end to end: plan ranges, fetch with retries, land, report.
-
-    Ranges of ``width`` pages cover the pages the log knows of; every page is fetched
-    by the retrying scan (replaying the log).  The movie records of every usable page
-    are landed under the run date, and every range gets a status: 200 when all its
-    pages were fetched, 500 when one failed and has to be fetched again.  The
-    fetched pages are written once and everything after reads that copy, so the
-    fetch is never repeated by a recomputation.
+    """The paged extraction end to end: fetch planned pages with retries, land, report.
+
+    ``pages`` (start_page, end_page, page_number, and whatever ``fetch`` needs) are
+    fetched by ``concurrency`` tasks side by side.  The movie records of every usable
+    page are landed under the run date, and every range gets a status: 200 when all its
+    pages were fetched, 500 when one failed and has to be fetched again.  The fetched
+    pages are written once and everything after reads that copy, so no page is
+    requested again by a recomputation.
     """
-    root = store_root or new_run_folder(spark, "bronze")
-    pages = _pages(spark, folder)
-    day = run_date or X.run_date_of(pages)
-    ranges = X.page_ranges(pages, width).select("start_page", "end_page")
+    spark = pages.sparkSession
     fetched_path = f"{root}/bronze/fetched_pages"
-    _replayed_scan(spark, folder, ranges, max_attempts, None).write.mode("overwrite").parquet(fetched_path)
+    scan = fetching.fetch_pages(pages, fetch, max_attempts, wait_seconds, concurrency, secret)
+    scan.write.mode("overwrite").parquet(fetched_path)
     fetched = spark.read.schema(fetching.FETCHED_SCHEMA).parquet(fetched_path)
     per_range = fetched.groupBy("start_page", "end_page").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("error").isNotNull()).alias("failed_pages")
     )
+    ranges = per_range.select("start_page", "end_page")
     records = X.unnest_bodies(fetched.filter(F.col("error").isNull()).select("page_number", "body"))
     movies = X.pages_in_ranges(ranges, records).select(
         "start_page", "end_page", *[F.col(src).alias(name) for name, src in X.LANDED_FIELDS]
     )
     landing = f"{root}/landing"
-    write_landing(movies, landing, day, ranges)
-    landed = read_landing(spark, landing, day).groupBy("start_page", "end_page").agg(
+    write_landing(movies, landing, run_date, ranges)
+    landed = read_landing(spark, landing, run_date).groupBy("start_page", "end_page").agg(
         F.count(F.lit(1)).alias("landed_rows")
     )
     return per_range.join(landed, ["start_page", "end_page"], "left").select(
@@ -301,5 +270,5 @@ def bronze_movies(
         "failed_pages",
         F.when(F.col("failed_pages") == 0, F.lit(200)).otherwise(F.lit(500)).cast("bigint").alias("status"),
         F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("landed_rows"),
-        landing_key(F.lit(day).cast("date"), "start_page", "end_page").alias("landing_key"),
+        landing_key(F.lit(run_date).cast("date"), "start_page", "end_page").alias("landing_key"),
     )

@@ -2,7 +2,7 @@
 
 The batch is cleaned like a full load.  Rows already stored are dropped (exact
 whole-row match, read only from the partitions the batch touches), and the rest
-are appended to silver.  Gold is then recomputed only where the batch can change
+are loaded to silver.  Gold is then recomputed only where the batch can change
 it:
 
 * movie analytics: the movies the batch names;
@@ -16,6 +16,10 @@ A group is recomputed from all its movies, so its new row is exact.  Rows of
 untouched movies and groups are kept as stored.  Silver only ever grows, so any
 gold row that can change belongs to a touched movie or group, and the result
 equals a full refresh over everything loaded so far.
+
+What a batch touches is taken from the batch itself, not from the rows that were new
+in it.  So a run that broke off after its appends to silver is repaired by running the
+same batch again.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.columns import bucket_index, bucket_start, decade
 from cinelake.operators import analytics, cleaning
 from cinelake.sources import tables as T
-from cinelake.sources.tables import TableStore
+from cinelake.sources.tables import TableStore, null_safe_join
 
 # Partition columns derived from item_id, by which silver tables are pruned to touched movies.
 PRUNABLE = (("item_id_interval", bucket_index), ("item_id_range", bucket_start))
@@ -42,32 +46,12 @@ CLEANERS = {
 }
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
-    """Join on equal values of ``columns``, null matching null; right columns are renamed first."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in columns])
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in columns])
-    return left.join(renamed, cond, how)
-
-
-def new_silver_rows(store: TableStore, spec: T.TableSpec, batch: DataFrame) -> DataFrame:
-    """Cleaned batch rows not already stored, compared as whole rows (null equals null)."""
-    stored = store.read(spec, missing_ok=True)
-    if spec.partition_by:
-        values = [r[0] for r in batch.select(spec.partition_by).distinct().collect()]
-        present = [v for v in values if v is not None]
-        keep = F.col(spec.partition_by).isin(present) if present else F.lit(False)
-        if len(present) < len(values):
-            keep = keep | F.col(spec.partition_by).isNull()
-        stored = stored.filter(keep)
-    return _null_safe_join(batch, stored, spec.struct().fieldNames(), "left_anti")
-
-
 def _keep_outside(table: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    return _null_safe_join(table, groups, keys, "left_anti")
+    return null_safe_join(table, groups, keys, "left_anti")
 
 
 def _only_inside(table: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    return _null_safe_join(table, groups, keys, "left_semi")
+    return null_safe_join(table, groups, keys, "left_semi")
 
 
 def refresh_after_batch(spark: SparkSession, store: TableStore, batch: dict[str, DataFrame]) -> DataFrame:
@@ -77,20 +61,20 @@ def refresh_after_batch(spark: SparkSession, store: TableStore, batch: dict[str,
     Returns, per gold table, the rows it holds afterwards, how many were recomputed
     and how many were kept untouched.
     """
-    appended: dict[str, DataFrame] = {}
+    loaded: dict[str, DataFrame] = {}
     for feed, (spec, clean) in CLEANERS.items():
         if feed not in batch:
             continue
-        fresh = new_silver_rows(store, spec, clean(batch[feed])).checkpoint(eager=True)
-        store.append(fresh, spec)
-        appended[spec.name] = fresh
+        rows = clean(batch[feed]).checkpoint(eager=True)
+        store.append(store.not_stored(rows, spec).checkpoint(eager=True), spec)
+        loaded[spec.name] = rows
     silver = {spec.name: store.read(spec) for spec in T.SILVER_TABLES}
     metadata, ratings, reviews = silver["metadata"], silver["ratings"], silver["reviews"]
     tag_count, tags = silver["tag_count"], silver["tags"]
 
-    named = [appended[n].select("item_id") for n in ("metadata", "ratings", "reviews", "tag_count") if n in appended]
-    if "tags" in appended:
-        named.append(tag_count.join(appended["tags"].select("tag_id"), "tag_id", "left_semi").select("item_id"))
+    named = [loaded[n].select("item_id") for n in ("metadata", "ratings", "reviews", "tag_count") if n in loaded]
+    if "tags" in loaded:
+        named.append(tag_count.join(loaded["tags"].select("tag_id"), "tag_id", "left_semi").select("item_id"))
     if not named:
         named = [spark.createDataFrame([], "item_id bigint")]
     touched = reduce(DataFrame.unionByName, named).filter(F.col("item_id").isNotNull()).distinct()
@@ -100,8 +84,7 @@ def refresh_after_batch(spark: SparkSession, store: TableStore, batch: dict[str,
         """Rows of ``items``; partitioned tables are first pruned to the partitions holding them."""
         for column, bucket in PRUNABLE:
             if column in df.columns:
-                values = [r[0] for r in items.select(bucket("item_id")).distinct().collect() if r[0] is not None]
-                df = df.filter(F.col(column).isin(values))
+                df = df.join(items.select(bucket("item_id").alias(column)).distinct(), column, "left_semi")
         return df.join(items, "item_id", "left_semi")
 
     report = []

@@ -20,6 +20,7 @@ is visible to SQL.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +115,13 @@ def check_schema(df: DataFrame, spec: TableSpec) -> None:
     raise SchemaMismatch(f"batch does not match table {spec.qualified_name}: " + "; ".join(details))
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Join on equal values of ``columns``, null matching null; right columns are renamed first."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in columns])
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in columns])
+    return left.join(renamed, cond, how)
+
+
 # Session setting naming the table format; "parquet" unless a cluster provides another,
 # such as "delta", whose own log then makes overwrites atomic.
 FORMAT_CONF = "cinelake.tableFormat"
@@ -154,6 +162,17 @@ class TableStore:
         self._write(df, spec, "append")
         self._refresh_if_registered(spec)
 
+    def not_stored(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        """The rows of ``df`` that the table lacks, compared as whole rows (null equals null).
+
+        Only the partitions that ``df`` has rows for are read.
+        """
+        stored = self.read(spec, missing_ok=True)
+        if spec.partition_by:
+            touched = stored.join(df.select(spec.partition_by).distinct(), spec.partition_by, "left_semi")
+            stored = touched.unionByName(stored.filter(F.col(spec.partition_by).isNull()))
+        return null_safe_join(df, stored, spec.struct().fieldNames(), "left_anti")
+
     def overwrite(self, df: DataFrame, spec: TableSpec) -> None:
         """Replace the whole table with the batch.
 
@@ -162,7 +181,7 @@ class TableStore:
         fails, the old rows stay.  ``read`` refuses a table whose replacement broke off.
         """
         check_schema(df, spec)
-        if self.format in FILE_FORMATS and self._exists(self.path(spec)):
+        if self.format in FILE_FORMATS and self.exists(self.path(spec)):
             staged = f"{new_run_folder(self.spark, 'staged')}/{spec.name}"
             df.write.parquet(staged)
             df = self.spark.read.schema(df.schema).parquet(staged)
@@ -189,7 +208,7 @@ class TableStore:
             self.recover_partitions(spec)
             self.spark.catalog.refreshTable(spec.qualified_name)
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return found.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(found)
 
@@ -200,12 +219,12 @@ class TableStore:
         for an empty frame then, and always if its last replacement did not end.
         """
         path = self.path(spec)
-        if not self._exists(path):
+        if not self.exists(path):
             if missing_ok:
                 return self.spark.createDataFrame([], spec.struct())
             raise MissingTable(f"{spec.qualified_name} is not stored at {path}")
         if self.format in FILE_FORMATS:
-            if not self._exists(f"{path}/_SUCCESS"):
+            if not self.exists(f"{path}/_SUCCESS"):
                 raise MissingTable(f"the last write of {spec.qualified_name} at {path} did not end; write it again")
             return self.spark.read.format(self.format).schema(spec.struct()).load(path)
         stored = self.spark.read.format(self.format).load(path)

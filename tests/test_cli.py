@@ -15,7 +15,7 @@ def test_list_names_every_job():
         assert main(["--list"]) == 0
     listed = {line.split()[0] for line in out.getvalue().splitlines() if line.strip()}
     assert listed == set(jobs())
-    assert {"medallion_refresh", "movie_analytics", "stream_ingest", "bronze_movies"} <= listed
+    assert {"medallion_refresh", "movie_analytics", "stream_ingest", "land_json"} <= listed
 
 
 def test_run_one_job_to_a_folder(spark, tmp_path):

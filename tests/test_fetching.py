@@ -1,15 +1,17 @@
-"""The retrying page scan with made-up fetchers, and its replay of the fetch log."""
+"""The retrying page scan and the extraction with made-up fetchers."""
 
 from __future__ import annotations
 
 import json
 
 import pytest
+from pyspark import TaskContext
 
+from cinelake.operators import extraction as X
 from cinelake.operators import fetching
 from cinelake.plans import extraction
+from cinelake.sources.landing import read_landing
 from tests.conftest import data_dir
-from tests.helpers import duck
 
 # made up for the test: a key that must never appear in error texts
 SECRET = "k-123-made-up"
@@ -51,45 +53,6 @@ def test_concurrency_spreads_pages(spark):
     assert out.count() == 40
 
 
-def test_log_replay_follows_the_logged_attempts(spark):
-    folder = data_dir("odd")
-    got = {r.page_number: r for r in extraction.paged_scan_retry(spark, folder).collect()}
-    con = duck(folder)
-    ranges = con.execute(
-        "WITH m AS (SELECT unnest(records) AS r FROM range_inbox) "
-        "SELECT DISTINCT CAST(r.body::JSON->>'start_page' AS BIGINT), CAST(r.body::JSON->>'end_page' AS BIGINT) "
-        "FROM m WHERE json_valid(r.body)"
-    ).fetchall()
-    log: dict = {}
-    for page, attempt, status, body in con.execute(
-        "SELECT DISTINCT page_number, attempt, status, body FROM api_pages ORDER BY page_number, attempt, status, body"
-    ).fetchall():
-        log.setdefault(page, []).append((status, body))
-    expected = {}
-    for start, end in ranges:
-        for page in range(start, end + 1):
-            entries = log.get(page, [])
-            outcome = None
-            for attempt in range(1, 4):
-                if attempt > len(entries):
-                    outcome = (attempt, None, False)
-                    continue
-                status, body = entries[attempt - 1]
-                ok = status == 200 and body is not None and _is_object(body)
-                outcome = (attempt, status, ok)
-                if ok:
-                    break
-            expected[page] = outcome
-    assert {p: (r.attempts, r.status, r.error is None) for p, r in got.items()} == expected
-
-
-def _is_object(body):
-    try:
-        return isinstance(json.loads(body), dict)
-    except ValueError:
-        return False
-
-
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_stream_ingest_matches_reference_sql(spark, name):
     from cinelake.plans import streams
@@ -99,27 +62,20 @@ def test_stream_ingest_matches_reference_sql(spark, name):
     assert spark_rows(streams.stream_ingest(spark, folder)) == sql_rows(folder, streams.STREAM_INGEST_SQL)
 
 
-def test_bronze_movies_lands_every_usable_page(spark, tmp_path):
-    folder = data_dir("sf0.1")
-    got = {(r.start_page, r.end_page): r for r in extraction.bronze_movies(spark, folder, store_root=str(tmp_path)).collect()}
-    con = duck(folder)
-    last = con.execute("SELECT max(page_number) FROM api_pages").fetchall()[0][0]
-    log: dict = {}
-    for page, attempt, status, body in con.execute(
-        "SELECT DISTINCT page_number, attempt, status, body FROM api_pages ORDER BY page_number, attempt, status, body"
-    ).fetchall():
-        log.setdefault(page, []).append((status, body))
-    expected = {}
-    for start in range(1, last + 1, 100):
-        end = min(start + 99, last)
-        failed, records = 0, 0
-        for page in range(start, end + 1):
-            body = next(
-                (b for s, b in log.get(page, [])[:3] if s == 200 and b is not None and _is_object(b)), None
-            )
-            if body is None:
-                failed += 1
-            else:
-                records += len(json.loads(body).get("results") or [])
-        expected[(start, end)] = (end - start + 1, failed, 200 if failed == 0 else 500, records)
-    assert {k: (r.pages, r.failed_pages, r.status, r.landed_rows) for k, r in got.items()} == expected
+def test_extraction_spreads_pages_and_lands_the_usable_ones(spark, scratch):
+    def fetch(row, attempt):
+        # made up for the test: page 7 always fails, page 150 only at first
+        page = int(row["page_number"])
+        if page == 7 or (page == 150 and attempt == 1):
+            return 500, None
+        task = TaskContext.get().partitionId()
+        return 200, json.dumps({"page": page, "results": [{"id": page, "title": f"{task}"}]})
+
+    ranges = spark.createDataFrame([(1, 100), (101, 200), (201, 300)], "start_page bigint, end_page bigint")
+    report = extraction.extract_movies(
+        X.planned_pages(ranges), fetch, scratch, "2024-03-09", wait_seconds=0, concurrency=6
+    )
+    got = {r.start_page: (r.pages, r.failed_pages, r.status, r.landed_rows) for r in report.collect()}
+    assert got == {1: (100, 1, 500, 99), 101: (100, 0, 200, 100), 201: (100, 0, 200, 100)}
+    tasks = read_landing(spark, scratch + "/landing", "2024-03-09").groupBy("Titulo").count().collect()
+    assert len(tasks) == 6 and max(r["count"] for r in tasks) < 100

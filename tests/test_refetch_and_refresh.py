@@ -5,8 +5,9 @@ import random
 import pytest
 
 from cinelake.operators import extraction as X
-from cinelake.plans import medallion
+from cinelake.plans import incremental, medallion
 from cinelake.sources import tables as T
+from cinelake.sources.feeds import CATALOGUE_FEEDS, read_feed
 
 
 def test_refetch_ranges_cover_the_failed_pages(spark, monkeypatch):
@@ -38,3 +39,24 @@ def test_one_gold_table_follows_stored_silver(spark, scratch, sf0001):
         medallion.refresh_gold_table(store, spec)
         after = sorted(map(tuple, store.read(spec).collect()), key=str)
         assert [r[:2] for r in after] == [r[:2] for r in before[spec]]
+
+
+def test_a_refresh_that_broke_off_is_repaired_by_running_it_again(spark, scratch, sf0001, monkeypatch):
+    raw = {name: read_feed(spark, sf0001, name) for name in CATALOGUE_FEEDS}
+    batch = {"raw_ratings": raw["raw_ratings"].filter("user_id % 4 = 0")}
+    store = T.TableStore(spark, scratch)
+    for name, (spec, clean) in incremental.CLEANERS.items():
+        first = raw[name].filter("user_id % 4 != 0") if name == "raw_ratings" else raw[name]
+        store.append(clean(first), spec)
+    medallion.compute_gold(store)
+    with monkeypatch.context() as broken:
+        broken.setattr(T.TableStore, "overwrite", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.refresh_after_batch(spark, store, batch)
+    incremental.refresh_after_batch(spark, store, batch)
+    rounded = lambda df: sorted(
+        (tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in df.collect()), key=str
+    )
+    refreshed = {spec: rounded(store.read(spec)) for spec in T.GOLD_TABLES}
+    medallion.compute_gold(store)
+    assert refreshed == {spec: rounded(store.read(spec)) for spec in T.GOLD_TABLES}

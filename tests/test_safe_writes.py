@@ -70,11 +70,3 @@ def test_streams_read_feeds_stored_as_folders(spark, scratch, sf0001):
     file_rows = streams.stream_silver_ratings(spark, scratch).count()
     spark.read.parquet(f"{sf0001}/raw_ratings.parquet").repartition(3).write.parquet(f"{scratch}/parts/raw_ratings.parquet")
     assert streams.stream_silver_ratings(spark, f"{scratch}/parts").count() == file_rows > 0
-
-
-def test_extraction_lands_every_usable_record(spark):
-    folder = data_dir("sf0.1")
-    landed = lambda df: df.agg(F.sum("landed_rows")).first()[0]
-    report = extraction.bronze_movies(spark, folder)
-    assert report.filter("status = 500 AND landed_rows > 0").count() > 0
-    assert landed(report) == extraction.land_json(spark, folder).agg(F.sum("rows")).first()[0]
