@@ -12,6 +12,10 @@ inverted index of its own and is packed by one task, so memory is bounded and th
 run in parallel.  The last tokens of a shard, too few for a window, become sequences whose
 lengths are powers of two.  No sequence needs padding.
 
+The result holds the token ids of each piece as little-endian numbers of four bytes, so
+that they are stored and shuffled compactly (``numpy.frombuffer(ids, "<u4")`` reads them).
+The pieces of a ``sequence_id``, joined in the order of ``offset``, are one sequence.
+
 A null text counts as empty and is packed as its end mark.  Repeated rows are packed as
 often as they occur.  An empty table gives an empty result.
 """
@@ -22,7 +26,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -38,10 +41,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 WINDOW = 1024
 END = 0
 SHARD = 1024
+#: Documents whose ids a task holds at a time.
+PART = 1000
 #: Usual BM25 constants, and how many of the rarest tokens of a seed make its query.
 K1, B, QUERY = 1.2, 0.75, 32
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 @lru_cache(1)
@@ -58,24 +63,23 @@ def encoder(definition: str) -> tiktoken.Encoding:
 
 
 def encode(documents: DataFrame, definition: str) -> DataFrame:
-    """Per row: number of tokens, checksums of the full windows, and the ids of the tail."""
+    """Per row: number of tokens, the ids of the full windows, and those of the tail."""
 
     def run(batches: Iterator[list[list]]) -> Iterator[dict[str, list]]:
         own = encoder(definition)
-        for ids, texts in batches:
+        # Parts of a batch, since ids take about as much room as their texts.
+        parts = ((ids[n : n + PART], texts[n : n + PART]) for ids, texts in batches for n in range(0, len(ids), PART))
+        for ids, texts in parts:
             found = [np.append(np.array(own.encode_ordinary(text or ""), "<u4"), np.uint32(END)) for text in texts]
             full = [len(tokens) // WINDOW * WINDOW for tokens in found]
             yield {
                 "doc_id": ids,
                 "doc_tokens": [len(tokens) for tokens in found],
-                "windows": [
-                    [crc32(tokens[at : at + WINDOW].tobytes()) for at in range(0, end, WINDOW)]
-                    for tokens, end in zip(found, full, strict=True)
-                ],
+                "windows": [tokens[:end].tobytes() for tokens, end in zip(found, full, strict=True)],
                 "tail": [tokens[end:].tobytes() for tokens, end in zip(found, full, strict=True)],
             }
 
-    schema = "doc_id long, doc_tokens long, windows array<long>, tail binary"
+    schema = "doc_id long, doc_tokens long, windows binary, tail binary"
     return map_batches(documents, ["doc_id", "text"], schema, run)
 
 
@@ -149,8 +153,9 @@ def _pack(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
     ids, totals = rows["doc_id"].tolist(), rows["doc_tokens"].tolist()
     pieces, sequence = [], shard << 32
     for doc_id, total, windows in zip(ids, totals, rows["windows"], strict=True):
-        for n, checksum in enumerate(windows):
-            pieces.append((doc_id, n * WINDOW, WINDOW, checksum, total, sequence, 0))
+        for n in range(total // WINDOW):
+            window = windows[n * WINDOW * 4 : (n + 1) * WINDOW * 4]
+            pieces.append((doc_id, n * WINDOW, WINDOW, window, total, sequence, 0))
             sequence += 1
     held = [n for n, tail in enumerate(rows["tail"]) if len(tail)]
     tails = [np.frombuffer(rows["tail"].iat[n], "<u4") for n in held]
@@ -159,7 +164,7 @@ def _pack(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
         for n, start, end in window:
             row, part = held[n], tails[n][start:end]
             before = totals[row] // WINDOW * WINDOW
-            pieces.append((ids[row], before + start, end - start, crc32(part.tobytes()), totals[row], sequence, offset))
+            pieces.append((ids[row], before + start, end - start, part.tobytes(), totals[row], sequence, offset))
             offset += end - start
         sequence += 1
     packed = pd.DataFrame(pieces, columns=[field.split()[0] for field in PIECES.split(", ")])
@@ -175,6 +180,7 @@ def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document of the folder packed; ``tokenizers`` is the folder of the tokenizer file."""
+    """The folder's documents packed, with checksums for ids; ``tokenizers`` is the folder of the tokenizer file."""
     tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer)
+    packed = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer)
+    return packed.select(*(F.crc32("ids").alias("ids_crc32") if name == "ids" else name for name in packed.columns))

@@ -45,7 +45,7 @@ def test_packing_places_every_token_once_without_padding(odd_rows, no_rows):
     pieces, windows = defaultdict(list), defaultdict(list)
     for p in packing.pack_documents(rows, path).collect():
         part = np.array(ids[p.doc_id][p.start : p.start + p.length], "<u4")
-        assert (len(part), crc32(part.tobytes()), len(ids[p.doc_id])) == (p.length, p.ids_crc32, p.doc_tokens)
+        assert (len(part), part.tobytes(), len(ids[p.doc_id])) == (p.length, bytes(p.ids), p.doc_tokens)
         pieces[p.doc_id].append((p.start, p.length))
         windows[p.sequence_id].append((p.offset, p.length))
     for found, total in [(pieces[n], len(ids[n])) for n in ids] + [(w, None) for w in windows.values()]:
@@ -58,6 +58,16 @@ def test_packing_places_every_token_once_without_padding(odd_rows, no_rows):
     assert packing.pack_documents(no_rows, path).count() == 0
 
 
+def test_checksums_are_those_of_the_packed_ids(odd_rows, tmp_path, spark):
+    odd_rows.write.parquet(f"{tmp_path}/documents.parquet")
+    path = os.path.join(FOLDER, packing.TOKENIZER_FILE)
+    place = lambda p: (p.doc_id or -1, p.start, p.length, p.doc_tokens)
+    packed = packing.pack_documents(odd_rows, path).collect()
+    reported = packing.packed_sequences(spark, str(tmp_path), FOLDER).collect()
+    expected = sorted((*place(p), crc32(p.ids)) for p in packed)
+    assert sorted((*place(p), p.ids_crc32) for p in reported) == expected
+
+
 def test_a_window_is_filled_with_the_tail_most_like_its_seed():
     pick = np.random.default_rng(1)
     kinds = [pick.integers(k * 1000, k * 1000 + 300, 500).astype("<u4") for k in (1, 2, 1, 2)]
