@@ -7,7 +7,7 @@ entity over the whole corpus, as a share of the information that the entity itse
 carries.  The share is 1 when the term occurs nowhere but near the entity.  Terms that
 reach ``disclosure`` in at least ``contexts`` different contexts are spans of kind
 ``term`` wherever they occur.  Repeated passages count as one context, so copies alone
-make no term revealing.
+make no term revealing.  ``redact_personal_data`` removes both from the texts.
 
 A null text counts as empty.  Rows that repeat a ``doc_id`` with another text share the
 terms found in either.  An empty table gives an empty result.
@@ -21,9 +21,11 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.near_copies import text_id
 from cinelake.llm.spans import SPANS_TYPE, Span, as_rows, report
 from cinelake.llm.texts import kept_once, map_batches
 
@@ -180,6 +182,34 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, con
     return joined.select("doc_id", every.alias("spans"))
 
 
+def redacted(text: str, spans: list[dict]) -> str:
+    """The text with the kind of each span in its place; spans that overlap are replaced together."""
+    end, parts = 0, []
+    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
+        if span["start"] >= end:
+            parts += [text[end : span["start"]], f"<{span['kind']}>"]
+        end = max(end, span["end"])
+    return "".join(parts) + text[end:]
+
+
+def _redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+    return pa.array([redacted(text, found) if text and found else text for text, found in rows], pa.string())
+
+
+def redact_personal_data(
+    documents: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS
+) -> DataFrame:
+    """``documents`` with identifiers and revealing terms in ``text`` replaced by their kind; nulls stay null."""
+    # Spans belong to a text, and rows with the same number may have different ones.
+    found = find_personal_data(documents.select(text_id().alias("doc_id"), "text"), disclosure, contexts)
+    found = found.filter(F.size("spans") > 0).dropDuplicates(["doc_id"])
+    found = found.select(F.col("doc_id").alias("redacted_id"), F.col("spans").alias("redacted_spans"))
+    joined = documents.join(found, text_id() == F.col("redacted_id"), "left")
+    text = F.arrow_udf(_redacted, "string")("text", "redacted_spans").alias("text")
+    return joined.select(*(text if name == "text" else name for name in documents.columns))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document of the folder: counts and a digest of the identifiers, and all places."""
     return report(find_personal_data(spark.read.parquet(f"{folder}/documents.parquet")), BASE_KINDS)

@@ -66,6 +66,27 @@ def test_terms_that_reveal_an_entity_are_found(spark):
     assert all({"email", "term"} == {s.kind for s in found[n]} for n in range(6))
 
 
+def test_redaction_removes_identifiers_and_revealing_terms(spark):
+    # Made-up people and addresses; two rows share a number but not their text.
+    rows = [(n, f"{prose(30, n)} Zaphod wrote from z@ship.example {prose(30, n + 500)}", "en", "s", 1) for n in range(6)]
+    rows += [(n, f"{prose(60, n)} wrote from", "en", "s", 1) for n in range(20, 80)]
+    rows += [(99, "Ask Zaphod.", "en", "s", 1), (99, "Call +1 555 010 9999 now", "en", "s", 1), (98, None, "en", "s", 1)]
+    documents = spark.createDataFrame(rows, COLUMNS)
+    found = privacy.redact_personal_data(documents, 0.8)
+    assert found.columns == documents.columns
+    expected = [(n, t and t.replace("Zaphod", "<term>").replace("z@ship.example", "<email>")) for n, t, *_ in rows]
+    expected = [(n, t and t.replace("+1 555 010 9999", "<phone>")) for n, t in expected]
+    assert sorted((r.doc_id, r.text or "") for r in found.collect()) == sorted((n, t or "") for n, t in expected)
+    assert found.filter("text IS NULL").count() == 1
+
+
+def test_overlapping_spans_are_replaced_together():
+    spans = [{"start": 2, "end": 6, "kind": "email"}, {"start": 4, "end": 8, "kind": "term"}, {"start": 3, "end": 5, "kind": "ip"}]
+    assert privacy.redacted("0123456789", spans) == "01<email>89"
+
+
 def test_personal_data_of_odd_rows(odd_rows, no_rows):
+    redacted = privacy.redact_personal_data(odd_rows)
+    assert redacted.columns == odd_rows.columns and redacted.exceptAll(odd_rows).count() == 0
     assert privacy.find_personal_data(odd_rows).count() == odd_rows.count()
     assert privacy.find_personal_data(no_rows).count() == 0
