@@ -27,44 +27,68 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinelake.llm.texts import kept_once, map_batches
+from cinelake.llm.tokens import byte_characters
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096
 END = 1
-#: Chunks of text that a worker remembers before it starts afresh, and the longest of them.
-REMEMBERED, LONGEST = 500_000, 60
+#: Chunks of text after which a worker forgets those not seen lately, and the longest that it remembers.
+REMEMBERED, LONGEST = 300_000, 60
+#: How the vocabulary marks the end of a word, and the last letter of the Latin blocks without combining marks.
+WORD_END, LAST_LATIN = "</w>", "\u024f"
 #: Documents whose ids a task holds at a time.
 PART = 500
 
 
 class Chunks(dict):
-    """The ids of each chunk of text between two spaces, as bytes, worked out when first asked for.
+    """The ids of each chunk of text between two blanks, as bytes, worked out when first asked for.
 
-    The tokenizer drops spaces and no token reaches over one, so the ids of a text are
-    those of its chunks in order.
+    The tokenizer drops blanks and no token reaches over one, so the ids of a text are
+    those of its chunks in order.  Most chunks are one word of Latin letters, perhaps with a
+    mark after it.  A faster encoder with the same vocabulary gives the ids of such a word;
+    a zero byte stands for the word's end.  All other chunks go to the tokenizer itself.
     """
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        values = {character: byte for byte, character in enumerate(byte_characters())}
+        ranks = {}
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            start = token.removesuffix(WORD_END) or token
+            ranks[bytes(values[c] for c in start) + b"\0" * (start != token)] = rank
+        self.words = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def _encoded(self, chunk: str) -> bytes:
+        if chunk[-1:] in (",", ".") and chunk[:-1].isalpha():
+            return self[chunk[:-1]] + self[chunk[-1]]
+        word = chunk.lower()
+        if word.isalpha() and max(word) <= LAST_LATIN:
+            return np.array(self.words.encode_ordinary(word + "\0"), "<u4").tobytes()
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = self._encoded(chunk)
         if len(chunk) <= LONGEST:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(1)

@@ -83,7 +83,7 @@ def tokenizer() -> str:
 
 def test_sequences_give_back_every_document(spark, odd_rows, no_rows, tokenizer):
     # Made up: spaces of several kinds, a combining accent after a space, and the text of a special token.
-    texts = ["A b\tc\n\nd", " ́x  y z", "it's <|endoftext|> IT'S", "x\x1cy\x85z", "İI ΑΣ", "a" * 5000]
+    texts = ["A b\tc\n\nd", " ́x  y z", "it's <|endoftext|> IT'S", "x\x1cy\x85z", "İI ΑΣ", "a" * 5000, "Ünï,. Don't. straße, É. 12. </w> a\0b a</w>"]
     texts += [prose(n * 7, n) for n in range(60)]
     more = spark.createDataFrame([(1000 + n, text) for n, text in enumerate(texts)], "doc_id long, text string")
     documents = odd_rows.select("doc_id", "text", "score").unionByName(more, allowMissingColumns=True)
