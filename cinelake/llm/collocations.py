@@ -2,14 +2,14 @@
 
 The counts come from stripes.  The stripe of a prefix, a phrase of up to three words, maps
 each next word to the times it follows.  Tasks build the stripes of their own documents,
-and stripes of equal prefixes are merged word by word.  A merged stripe tells all that is
-needed: its entries count the phrases one word longer, its sum counts the prefix itself,
-and its largest entry shows whether the prefix mostly occurs inside one longer phrase.
+and stripes of equal prefixes are merged word by word.  The merged stripes tell all that is
+needed: the entries count the phrases one word longer, the entry of a prefix in the stripe
+of its own first words is the total of that prefix, and the largest entries show whether a
+phrase mostly occurs inside a longer one.
 
 Stripes are built one prefix length after the other, from no word to three.  A phrase can
 only be frequent if both phrases without its first and without its last word are.  So
-next words that cannot lead to a frequent phrase share one entry, and prefixes that are
-not frequent have no stripe.  The frequent phrases are looked up in a bitmap of fixed size,
+stripes hold no other phrases.  The frequent ones are looked up in a bitmap of fixed size,
 where a wrong hit costs work and changes nothing.  Stripes of very common prefixes are
 split by their next words, so that no task has to merge a whole one.
 
@@ -43,7 +43,7 @@ REPORTED = 2000
 #: Bits of the map of frequent phrases, and those of one row of it in Spark.
 BITS, BLOCK = 1 << 27, 1 << 15
 #: Words whose stripes a task holds at a time, unless one text has more.
-WORDS = 1 << 20
+WORDS = 1 << 21
 #: Prefixes with more than this share of all words have their stripes split in so many parts.
 COMMON, PARTS = 0.001, 256
 
@@ -51,7 +51,8 @@ COMMON, PARTS = 0.001, 256
 MARK = b"."
 CLEAN = bytes.maketrans(b",;:!?\n\v\f\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", MARK * 9 + b" abcdefghijklmnopqrstuvwxyz")
 
-STRIPES = "lang string, prefix string, part int, next array<string>, times array<long>"
+#: The next words of a stripe are joined by spaces.
+STRIPES = "lang string, prefix string, part int, next string, times array<int>"
 
 
 def _bits(phrases: pa.Array) -> np.ndarray:
@@ -73,16 +74,14 @@ def _stripes(
     """The stripes of all prefixes of ``prefix`` words in ``ids``: prefixes, parts, next words and their counts."""
     hashes, bits = np.fromiter(map(crc32, words), np.uint64, len(words)), len(words).bit_length()
     spelled = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
-    starts = np.arange(len(ids) - prefix)
     following = ids[prefix:]
+    kept = following > 0
     if prefix:
         places = windows(hashes[ids], prefix) % np.uint64(BITS)
         known = (frequent[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        whole = reduce(np.logical_and, (ids[n : n + len(starts)] > 0 for n in range(prefix)))
-        following = np.where((following > 0) & known[1:], following, 0)
-        starts = starts[whole & known[:-1]]
-    else:
-        starts = starts[following > 0]
+        kept &= known[1:] & known[:-1]
+        kept &= reduce(np.logical_and, (ids[n : n + len(kept)] > 0 for n in range(prefix)))
+    starts = np.flatnonzero(kept)
     following = following[starts]
     which, first = np.zeros(len(starts), np.int64), np.arange(min(1, len(starts)))
     for n in range(prefix):
@@ -98,8 +97,8 @@ def _stripes(
     return (
         prefixes.take(pa.array(stripes // (PARTS + 1))),
         pa.array(stripes % (PARTS + 1), pa.int32()),
-        pa.ListArray.from_arrays(offsets, following),
-        pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64())),
+        pc.binary_join(pa.ListArray.from_arrays(offsets, following), " "),
+        pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32())),
     )
 
 
@@ -133,20 +132,19 @@ def count_stripes(documents: DataFrame, prefix: int, frequent: bytes | None, com
     return documents.select("lang", "text").mapInArrow(run, STRIPES)
 
 
-def merged(stripes: DataFrame, minimum: int = FREQUENT) -> DataFrame:
-    """Stripes of equal prefixes merged: the ``total`` of each part and its frequent ``extensions``."""
+def merged(stripes: DataFrame) -> DataFrame:
+    """Stripes of equal prefixes merged: how often each word follows each prefix."""
     keys = ["lang", "prefix", "part"]
-    # Whole stripes are shuffled; the steps after it group by more columns and need no further shuffle.
-    dealt = stripes.repartition(*keys).select(*keys, F.inline(F.arrays_zip("next", "times")))
-    entries = dealt.groupBy(*keys, "next").agg(F.sum("times").alias("times"))
-    often = F.when((F.col("next") != "") & (F.col("times") >= minimum), F.struct("next", "times"))
-    return entries.groupBy(*keys).agg(F.sum("times").alias("total"), F.collect_list(often).alias("extensions"))
+    # Whole stripes are shuffled; grouping by one more column afterwards needs no further shuffle.
+    entries = F.arrays_zip(F.split("next", " ").alias("next"), "times")
+    dealt = stripes.repartition(*keys).select(*keys, F.inline(entries).alias("next", "times"))
+    return dealt.groupBy(*keys, "next").agg(F.sum("times").alias("times"))
 
 
-def phrases_of(stripes: DataFrame) -> DataFrame:
-    """The frequent phrases that merged stripes count: their prefix and the next word."""
-    entries = stripes.select("lang", "prefix", F.inline("extensions"))
-    return entries.select("lang", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), F.col("times").alias("a"))
+def phrases_of(stripes: DataFrame, minimum: int = FREQUENT) -> DataFrame:
+    """The frequent phrases in merged stripes: a prefix and a next word."""
+    phrase = F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase")
+    return stripes.filter(F.col("times") >= minimum).select("lang", phrase, F.col("times").alias("a"))
 
 
 def bitmap(phrases: DataFrame) -> bytes:
@@ -165,7 +163,10 @@ def _words(phrase: str | Column) -> Column:
 
 
 def scored(candidates: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each candidate with the counts ``l`` and ``r`` of its lowest-scoring cut, and that ``score``."""
+    """Each candidate with the counts ``l`` and ``r`` of its lowest-scoring cut, and that ``score``.
+
+    ``totals`` counts the phrases of up to three words.
+    """
     words = _words("phrase")
     side = lambda cut, left: F.struct(
         F.lit(cut).alias("cut"),
@@ -174,7 +175,7 @@ def scored(candidates: DataFrame, totals: DataFrame) -> DataFrame:
     )
     sides = F.array(*(side(cut, left) for cut in range(1, LONGEST) for left in (True, False)))
     cut = candidates.select("*", F.inline(F.slice(sides, F.lit(1), 2 * F.size(words) - 2)))
-    counted = cut.join(totals.select("lang", F.col("prefix").alias("side"), "total"), ["lang", "side"])
+    counted = cut.join(totals.select("lang", F.col("phrase").alias("side"), F.col("a").alias("total")), ["lang", "side"])
     at = lambda cut, left: F.max(F.when((F.col("cut") == cut) & (F.col("left") == left), F.col("total")))
     pairs = [F.struct(at(cut, True).alias("l"), at(cut, False).alias("r"), F.lit(cut).alias("cut")) for cut in range(1, LONGEST)]
     sums = counted.groupBy("lang", "phrase", "a").agg(F.array(*pairs).alias("cuts"))
@@ -206,21 +207,17 @@ def find_collocations(documents: DataFrame, minimum: int = FREQUENT, reported: i
     words of the language; ``score`` is two million times ``a`` over ``l`` plus ``r``.
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    tables, frequent, common = [], None, []
-    for prefix in range(LONGEST):
-        tables.append(kept_once(merged(count_stripes(texts, prefix, frequent, common), minimum)))
-        if prefix == 0:
-            sizes = tables[0].groupBy("lang").agg(F.sum("total").alias("n"))
-            everything = sizes.agg(F.sum("n")).first()[0] or 0
-        if prefix < LONGEST - 1:
-            found = phrases_of(tables[-1])
-            frequent = bitmap(found)
-            # Fewer than one in COMMON, as their counts add up to no more than all words.
-            common = [row["phrase"] for row in found.filter(F.col("a") > COMMON * everything).select("phrase").distinct().collect()]
-    stripes = reduce(DataFrame.unionByName, tables[1:])
-    totals = stripes.groupBy("lang", "prefix").agg(F.sum("total").alias("total"))
-    phrases = phrases_of(stripes)
-    best = scored(without_parts(phrases, phrases), totals)
+    words = kept_once(merged(count_stripes(texts, 0, None, [])))
+    sizes = words.groupBy("lang").agg(F.sum("times").alias("n"))
+    everything = sizes.agg(F.sum("n")).first()[0] or 0
+    found = [phrases_of(words, minimum)]
+    for prefix in range(1, LONGEST):
+        # Fewer than one in COMMON, as their counts add up to no more than all words.
+        common = found[-1].filter(F.col("a") > COMMON * everything).select("phrase").distinct().collect()
+        stripes = count_stripes(texts, prefix, bitmap(found[-1]), [row["phrase"] for row in common])
+        found.append(kept_once(phrases_of(merged(stripes), minimum)))
+    phrases = reduce(DataFrame.unionByName, found[1:])
+    best = scored(without_parts(phrases, phrases), reduce(DataFrame.unionByName, found[:-1]))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # First within parts of a language, so that no task ranks all phrases of a common one.
     for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(64))], ["lang"]):
