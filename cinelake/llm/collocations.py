@@ -120,8 +120,7 @@ def count_stripes(documents: DataFrame, prefix: int, frequent: bytes | None, com
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                words = (text or "").encode().translate(CLEAN).replace(MARK, b" . ").split(b" ")
-                words = [*filter(None, words), MARK]
+                words = [*(text or "").encode().translate(CLEAN).replace(MARK, b" . ").split(), MARK]
                 held[lang].append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
                 size += len(words)
                 if size >= WORDS:
