@@ -108,11 +108,12 @@ OBJECT_END = r"[}]\s*$"
 def is_json_object(text: str | Column) -> Column:
     """True when the text parses completely as one JSON object; false otherwise, never null.
 
-    The key listing fails on cut or non-object text; the closing-brace test rejects
-    text that continues after a complete object.
+    The key listing fails on cut or non-object text.  The closing-brace test and the
+    count of values reject text that continues after a complete object.
     """
     c = _col(text)
-    return F.coalesce(F.json_object_keys(c).isNotNull() & c.rlike(OBJECT_END), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(c).isNotNull() & c.rlike(OBJECT_END) & alone, F.lit(False))
 
 
 def json_has_key(text: str | Column, key: str) -> Column:

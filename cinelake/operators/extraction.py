@@ -280,13 +280,14 @@ def extract_movies(messages: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def landed_ranges(landed: DataFrame, run_date: str) -> DataFrame:
-    """Per landed range: its object key for the run date and the records read back."""
-    return landed.groupBy("start_page", "end_page").agg(F.count(F.lit(1)).alias("rows")).select(
-        "start_page",
-        "end_page",
-        landing_key(F.lit(run_date).cast("date"), "start_page", "end_page").alias("landing_key"),
-        "rows",
+def landed_ranges(landed: DataFrame, run_date: str, ranges: DataFrame) -> DataFrame:
+    """Per range that was to be landed: its object key for the run date and the records read back."""
+    keys = ["start_page", "end_page"]
+    counts = landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return ranges.join(counts, keys, "left").select(
+        *keys,
+        landing_key(F.lit(run_date).cast("date"), *keys).alias("landing_key"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
     )
 
 

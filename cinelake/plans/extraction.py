@@ -146,8 +146,8 @@ run AS (SELECT CAST(timezone('UTC', max(fetched_at)) AS DATE) AS d FROM api_page
 SELECT start_page, end_page,
        'tmdb/movies/' || strftime(run.d, '%Y/%m/%d') || '/filmes_' || start_page || '_' || end_page || '.json'
          AS landing_key,
-       count(*) AS "rows"
-FROM ranges JOIN records ON records.page_number BETWEEN start_page AND end_page, run
+       count(records.page_number) AS "rows"
+FROM ranges CROSS JOIN run LEFT JOIN records ON records.page_number BETWEEN start_page AND end_page
 GROUP BY start_page, end_page, run.d
 """
 )
@@ -215,15 +215,16 @@ def land_json(
     """Land the extracted movie records of every requested range under a dated key.
 
     ``run_date`` defaults to the UTC date of the latest fetch.  Landing a range again
-    on the same date replaces that range only.  Returns one row per landed range with
-    its key and the record count read back from storage.
+    on the same date replaces that range only.  Returns one row per requested range with
+    its key and the record count read back from storage, 0 if it has no records.
     """
     pages = _pages(spark, folder)
     day = run_date or X.run_date_of(pages)
     root = landing_root or new_run_folder(spark, "landing")
     movies = X.extract_movies(_messages(spark, folder), X.unnest_results(pages))
-    write_landing(movies, root, day, X.requested_ranges(_messages(spark, folder)))
-    return X.landed_ranges(read_landing(spark, root, day), day)
+    ranges = X.requested_ranges(_messages(spark, folder))
+    write_landing(movies, root, day, ranges)
+    return X.landed_ranges(read_landing(spark, root, day), day, ranges)
 
 
 def extract_movies(

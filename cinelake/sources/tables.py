@@ -12,6 +12,12 @@ missing or retyped; column order does not matter.  Partitioned writes are
 rebalanced on the partition column, so adaptive execution splits a hot
 partition value over several tasks instead of giving it to one.
 
+A table lives in one of two folders below its own, ``a`` and ``b``.  A replacement
+writes all new rows to the folder not in use and then publishes it, so a replacement that
+breaks off leaves the old rows in place for every reader.  The registered table is
+pointed at the published folder.  The folder before it keeps the old rows, for queries
+that still run on them, until the next replacement.
+
 Registration creates the two databases and one external table per spec in the
 session catalog, idempotently, and recovers partitions so every folder on disk
 is visible to SQL.
@@ -26,15 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelake.session import new_run_folder
-
 
 class SchemaMismatch(ValueError):
     """A batch whose columns or types differ from the table it is written to."""
 
 
 class MissingTable(LookupError):
-    """A table that was never written, or whose last write broke off."""
+    """A table that was never written."""
 
 
 class TableTaken(ValueError):
@@ -130,6 +134,8 @@ SCRATCH = "cinelake.scratch"
 # Plain file formats: read with the declared schema so partition values keep their types.
 # Table formats with their own schema log (such as delta) are read as stored.
 FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
+# The folders of a table that its replacements fill in turn.
+FOLDERS = ("a", "b")
 
 
 class TableStore:
@@ -142,24 +148,48 @@ class TableStore:
         self.root = root.rstrip("/")
         self.format = (table_format or spark.conf.get(FORMAT_CONF, "parquet")).lower()
 
-    def path(self, spec: TableSpec) -> str:
+    def home(self, spec: TableSpec) -> str:
+        """The folder that holds all of the table's files."""
         return f"{self.root}/{spec.database}/{spec.name}"
 
-    def _write(self, df: DataFrame, spec: TableSpec, mode: str) -> None:
+    def _published(self, spec: TableSpec) -> tuple[int, str]:
+        """How often the table was replaced, and the folder that holds its rows; (0, "") if it is not stored."""
+        marks = self._hadoop_path(f"{self.home(spec)}/_published")
+        files = marks.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [found.getPath().getName() for found in files.listStatus(marks)] if files.exists(marks) else []
+        return max(((int(number), folder) for number, folder in (name.split("-") for name in names)), default=(0, ""))
+
+    def _publish(self, spec: TableSpec, number: int, folder: str) -> None:
+        mark = self._hadoop_path(f"{self.home(spec)}/_published/{number}-{folder}")
+        mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).createNewFile(mark)
+
+    def path(self, spec: TableSpec) -> str:
+        """The folder with the table's current rows."""
+        if self.format not in FILE_FORMATS:
+            return self.home(spec)
+        return f"{self.home(spec)}/{self._published(spec)[1] or FOLDERS[0]}"
+
+    def stored(self, spec: TableSpec) -> bool:
+        return bool(self._published(spec)[0]) if self.format in FILE_FORMATS else self.exists(self.home(spec))
+
+    def _write(self, df: DataFrame, spec: TableSpec, mode: str, path: str) -> None:
         check_schema(df, spec)
         ordered = df.select(*spec.struct().fieldNames())
         writer_input = ordered.hint("rebalance", F.col(spec.partition_by)) if spec.partition_by else ordered
         writer = writer_input.write.format(self.format).mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(spec.partition_by)
-        writer.save(self.path(spec))
+        writer.save(path)
 
     def append(self, df: DataFrame, spec: TableSpec) -> None:
         """Add the batch to the table; nothing already stored is touched or de-duplicated.
 
         When the table is registered here, its new partitions are made visible at once.
         """
-        self._write(df, spec, "append")
+        if self.format in FILE_FORMATS and not self.stored(spec):
+            self.overwrite(df, spec)
+            return
+        self._write(df, spec, "append", self.path(spec))
         self._refresh_if_registered(spec)
 
     def not_stored(self, df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -174,18 +204,19 @@ class TableStore:
         return null_safe_join(df, stored, spec.struct().fieldNames(), "left_anti")
 
     def overwrite(self, df: DataFrame, spec: TableSpec) -> None:
-        """Replace the whole table with the batch.
+        """Replace the whole table with the batch, which may be derived from the table itself.
 
-        A file format deletes the old rows before it writes new ones.  So where a table
-        is stored already, the batch is first worked out and stored beside it: if that
-        fails, the old rows stay.  ``read`` refuses a table whose replacement broke off.
+        The old rows stay until all new ones are written, in the catalog too.
         """
-        check_schema(df, spec)
-        if self.format in FILE_FORMATS and self.exists(self.path(spec)):
-            staged = f"{new_run_folder(self.spark, 'staged')}/{spec.name}"
-            df.write.parquet(staged)
-            df = self.spark.read.schema(df.schema).parquet(staged)
-        self._write(df, spec, "overwrite")
+        if self.format not in FILE_FORMATS:
+            self._write(df, spec, "overwrite", self.home(spec))
+        else:
+            # A table left behind by a run that broke off before the last step would lose its files now.
+            self._refresh_if_registered(spec)
+            number, folder = self._published(spec)
+            free = FOLDERS[folder == FOLDERS[0]]
+            self._write(df, spec, "overwrite", f"{self.home(spec)}/{free}")
+            self._publish(spec, number + 1, free)
         self._refresh_if_registered(spec)
 
     def _location_of(self, spec: TableSpec) -> str | None:
@@ -201,31 +232,42 @@ class TableStore:
 
     def _registered_here(self, spec: TableSpec) -> bool:
         location = self._location_of(spec)
-        return location is not None and location.rstrip("/").split(":")[-1] == self.path(spec).split(":")[-1]
+        plain = lambda path: path.rstrip("/").split(":")[-1]
+        return location is not None and f"{plain(location)}/".startswith(f"{plain(self.home(spec))}/")
 
     def _refresh_if_registered(self, spec: TableSpec) -> None:
-        if self._registered_here(spec):
-            self.recover_partitions(spec)
-            self.spark.catalog.refreshTable(spec.qualified_name)
+        """Make a registered table show the published rows."""
+        if not self._registered_here(spec):
+            return
+        if self._location_of(spec).rstrip("/").split(":")[-1] != self.path(spec).split(":")[-1]:
+            # Partitions keep their own locations, so a new entry takes the place of the old one when it is complete.
+            following = f"{spec.qualified_name}__next"
+            self.spark.sql(f"DROP TABLE IF EXISTS {following}")
+            self._create(spec, following)
+            self.spark.sql(f"DROP TABLE {spec.qualified_name}")
+            self.spark.sql(f"ALTER TABLE {following} RENAME TO {spec.qualified_name}")
+        self.recover_partitions(spec)
+        self.spark.catalog.refreshTable(spec.qualified_name)
+
+    def _hadoop_path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
 
     def exists(self, path: str) -> bool:
-        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        found = self._hadoop_path(path)
         return found.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(found)
 
     def read(self, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
         """The stored rows with the declared types.
 
         Raises ``MissingTable`` if the table was never written, unless ``missing_ok`` asks
-        for an empty frame then, and always if its last replacement did not end.
+        for an empty frame then.
         """
         path = self.path(spec)
-        if not self.exists(path):
+        if not self.stored(spec):
             if missing_ok:
                 return self.spark.createDataFrame([], spec.struct())
             raise MissingTable(f"{spec.qualified_name} is not stored at {path}")
         if self.format in FILE_FORMATS:
-            if not self.exists(f"{path}/_SUCCESS"):
-                raise MissingTable(f"the last write of {spec.qualified_name} at {path} did not end; write it again")
             return self.spark.read.format(self.format).schema(spec.struct()).load(path)
         stored = self.spark.read.format(self.format).load(path)
         return stored.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct().fields])
@@ -248,17 +290,21 @@ class TableStore:
         pointed here instead if ``replace`` asks for it, or if it came from a scratch store.
         """
         self.create_database(spec.database)
-        location = self.path(spec)
         if self.spark.catalog.tableExists(spec.qualified_name) and not self._registered_here(spec):
             if not self._replaceable(spec, replace and not self.scratch):
                 raise TableTaken(f"{spec.qualified_name} is registered at {self._location_of(spec)}")
             self.spark.sql(f"DROP TABLE {spec.qualified_name}")
+        self._create(spec, spec.qualified_name)
+        self._refresh_if_registered(spec)
+
+    def _create(self, spec: TableSpec, name: str) -> None:
         partitioned = f" PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {spec.qualified_name} ({spec.schema}) USING {self.format}"
-            f"{partitioned} LOCATION '{location}' TBLPROPERTIES ('{SCRATCH}' = '{str(self.scratch).lower()}')"
+            f"CREATE TABLE IF NOT EXISTS {name} ({spec.schema}) USING {self.format}{partitioned}"
+            f" LOCATION '{self.path(spec)}' TBLPROPERTIES ('{SCRATCH}' = '{str(self.scratch).lower()}')"
         )
-        self.recover_partitions(spec)
+        if self.format in FILE_FORMATS and spec.partition_by:
+            self.spark.catalog.recoverPartitions(name)
 
     def recover_partitions(self, spec: TableSpec) -> None:
         """Make partition folders written since registration visible to the catalog."""

@@ -53,6 +53,18 @@ def odd() -> str:
     return data_dir("odd")
 
 
+@pytest.fixture(autouse=True)
+def own_catalog(request):
+    """Tables that a test registers leave the catalog when it ends."""
+    yield
+    if "spark" in request.fixturenames:
+        session = request.getfixturevalue("spark")
+        for database in ("silver", "gold"):
+            if session.catalog.databaseExists(database):
+                for table in session.catalog.listTables(database):
+                    session.sql(f"DROP TABLE {database}.{table.name}")
+
+
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="cinelake-test-")

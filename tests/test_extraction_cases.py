@@ -140,3 +140,12 @@ def test_land_json_job_reads_back_every_range(spark, tmp_path):
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     assert {r.landing_key for r in first} >= {"tmdb/movies/2024/03/09/filmes_1_100.json"}
     assert read_landing(spark, root, "2024-03-09").agg(F.count(F.lit(1))).first()[0] == sum(r.rows for r in first)
+
+
+def test_a_range_without_records_is_landed_empty(spark, tmp_path):
+    messages = [("m1", '{"start_page": 1, "end_page": 1}', T0, 1), ("m2", '{"start_page": 2, "end_page": 2}', T0, 1)]
+    spark.createDataFrame([("d1", T0, messages)], INBOX_SCHEMA).write.parquet(f"{tmp_path}/range_inbox.parquet")
+    log = pages(spark, [(1, 1, 200, '{"results": [{"id": 7, "title": "A"}]}'), (2, 1, 200, '{"results": []}')])
+    log.write.parquet(f"{tmp_path}/api_pages.parquet")
+    landed = extraction.land_json(spark, str(tmp_path), "2024-03-09", f"{tmp_path}/landing").collect()
+    assert {(r.start_page, r.end_page): r.rows for r in landed} == {(1, 1): 1, (2, 2): 0}

@@ -61,6 +61,7 @@ def test_decade(spark):
 
 def test_json_object_check(spark):
     bodies = [('{"a": 1}', True), ('{"a": 1} x', False), ("[1, 2]", False), ('{"a": [1,', False),
+              ('{"a": 1}}', False), ('{"a": 1} {"b": 2}', False), ('{"a": 1} x}', False),
               ("", False), (None, False), ('  {"results": []}\n', True)]
     df = spark.createDataFrame(bodies, "b string, want boolean")
     assert all(r.got == r.want for r in df.select("want", is_json_object("b").alias("got")).collect())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.plans import extraction, streams
 from cinelake.sources.keyed import BUCKETS_CONF, KeyedTable, replace_by_key
 from cinelake.sources.landing import read_landing, write_landing
-from cinelake.sources.tables import SILVER_TAGS, MissingTable, TableStore, TableTaken
+from cinelake.sources.tables import SILVER_TAGS, MissingTable, TableSpec, TableStore, TableTaken
 from tests.conftest import data_dir
 
 
@@ -26,6 +26,31 @@ def test_failed_overwrite_keeps_the_old_rows(spark, scratch):
     assert store.read(SILVER_TAGS).count() == 1
 
 
+def test_failed_overwrite_keeps_the_old_rows_in_the_catalog(spark, scratch):
+    store = TableStore(spark, scratch)
+    spec = TableSpec("silver", "parted", "v bigint, part bigint", "part")
+    rows = lambda n: spark.range(n).selectExpr("id AS v", "id % 3 AS part")
+    seen = lambda: sorted(r.v for r in spark.table("silver.parted").collect())
+    store.overwrite(rows(5), spec)
+    store.register(spec)
+    failing = rows(9).withColumn("v", F.when(F.col("v") == 8, F.raise_error(F.lit("broken batch")).cast("bigint")).otherwise(-1))
+    for size in (4, 7, 2):
+        with pytest.raises(Exception, match="broken batch"):
+            store.overwrite(failing, spec)
+        assert seen() == sorted(r.v for r in store.read(spec).collect())
+        store.overwrite(rows(size), spec)
+        assert seen() == list(range(size))
+        assert store.partitions(spec).count() == min(size, 3)
+        assert sorted(r.v for r in TableStore(spark, scratch).read(spec).collect()) == list(range(size))
+    # A run that ended between publishing the rows and pointing the catalog at them.
+    unregistered = TableStore(spark, scratch)
+    unregistered._refresh_if_registered = lambda spec: None
+    unregistered.overwrite(rows(6), spec)
+    assert seen() == [0, 1]
+    store.append(rows(1), spec)
+    assert seen() == [0, 0, 1, 2, 3, 4, 5]
+
+
 def test_registration_leaves_other_tables_alone(spark, scratch):
     spark.sql("CREATE DATABASE IF NOT EXISTS silver")
     spark.sql("DROP TABLE IF EXISTS silver.tags")
