@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import cleaning
 from cinelake.session import new_run_folder
-from cinelake.sources.feeds import read_feed
+from cinelake.sources.feeds import feeds_format, malformed_lines, read_feed, set_aside
 from cinelake.sources.tables import TableStore
 
 
@@ -59,6 +60,12 @@ def silver_frames(spark: SparkSession, folder: str) -> Silver:
     )
 
 
+def keep_malformed_lines(spark: SparkSession, folder: str, name: str, store: TableStore) -> None:
+    """Set the malformed lines of a feed aside below the store's root; only JSON feeds can have any."""
+    if feeds_format(spark) == "json":
+        set_aside(malformed_lines(spark, folder, name), store.root, name, uuid.uuid4().hex)
+
+
 def store_for(spark: SparkSession, job: str, store_root: str | None) -> TableStore:
     return TableStore(spark, store_root or new_run_folder(spark, job), scratch=store_root is None)
 
