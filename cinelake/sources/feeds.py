@@ -29,6 +29,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "delivery_id string, delivered_at timestamp, records array<struct<"
         "message_id: string, body: string, sent_at: timestamp, receive_count: bigint>>"
     ),
+    "rating_arrivals": "item_id bigint, user_id bigint, rating double, rated_at timestamp, delivered_at timestamp",
     "api_pages": "page_number bigint, attempt bigint, fetched_at timestamp, status bigint, body string",
 }
 

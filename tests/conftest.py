@@ -21,6 +21,7 @@ TABLES = (
     "raw_tag_count",
     "range_inbox",
     "api_pages",
+    "rating_arrivals",
 )
 
 
