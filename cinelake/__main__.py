@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from cinelake.plans import estimates, extraction, gold, medallion, models, reports, silver, streams
+from cinelake.plans import daily, estimates, extraction, gold, medallion, models, reports, silver, streams
 
-MODULES = (silver, gold, medallion, reports, extraction, streams, estimates, models)
+MODULES = (silver, gold, medallion, daily, reports, extraction, streams, estimates, models)
 
 
 def jobs() -> dict:

@@ -1,7 +1,7 @@
 """Paged fetching with bounded retries, run inside Spark tasks.
 
-Pages are spread over ``concurrency`` tasks, which caps the number of requests in
-flight; each task fetches its pages one after another.  A page is retried after a
+Every task keeps up to ``per_task`` requests in flight, and pages are dealt to so few tasks
+that all of them together never have more than ``concurrency``.  A page is retried after a
 wait until it returns status 200 with one complete JSON object, or until
 ``max_attempts`` requests were made; every failure becomes data (attempts, last
 status, error text) instead of an exception, so one bad page never fails the job.
@@ -21,6 +21,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,6 +59,7 @@ def fetch_pages(
     wait_seconds: float = WAIT_SECONDS,
     concurrency: int | None = None,
     secret: str | None = None,
+    per_task: int = 1,
 ) -> DataFrame:
     """Fetch every page of ``pages`` (start_page, end_page, page_number, ...) with bounded retries.
 
@@ -95,14 +97,18 @@ def fetch_pages(
 
     kinds = {"attempts": "int64", "status": "Int64", "body": "object", "error": "object"}
 
+    at_once = min(per_task, concurrency or per_task)
+    # A task holds the bodies of this many pages at a time.
+    held = 20 * at_once
+
     def run(batches):
-        for pdf in batches:
-            rows = pdf.to_dict("records")
-            fetched = pdf[["start_page", "end_page", "page_number"]].copy()
-            columns = zip(*map(fetch_one, rows), strict=True) if rows else [[]] * 4
-            for (name, kind), values in zip(kinds.items(), columns, strict=True):
-                fetched[name] = pd.Series(values, fetched.index, kind)
-            yield fetched
-
-    tasks = concurrency or pages.sparkSession.sparkContext.defaultParallelism
+        with ThreadPoolExecutor(at_once) as pool:
+            for pdf in (batch.iloc[n : n + held] for batch in batches for n in range(0, len(batch), held)):
+                fetched = pdf[["start_page", "end_page", "page_number"]].copy()
+                columns = zip(*pool.map(fetch_one, pdf.to_dict("records")), strict=True)
+                for (name, kind), values in zip(kinds.items(), columns, strict=True):
+                    fetched[name] = pd.Series(values, fetched.index, kind)
+                yield fetched
+
+    tasks = concurrency // at_once if concurrency else pages.sparkSession.sparkContext.defaultParallelism
     return pages.repartition(tasks).mapInPandas(run, FETCHED_SCHEMA)

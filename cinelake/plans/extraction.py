@@ -7,6 +7,9 @@ page-range messages) and ``api_pages`` (one row per fetch attempt with its statu
 
 from __future__ import annotations
 
+import os
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,11 +239,12 @@ def extract_movies(
     wait_seconds: float = fetching.WAIT_SECONDS,
     concurrency: int | None = None,
     secret: str | None = None,
+    per_task: int = 1,
 ) -> DataFrame:
     """The paged extraction end to end: fetch planned pages with retries, land, report.
 
     ``pages`` (start_page, end_page, page_number, and whatever ``fetch`` needs) are
-    fetched by ``concurrency`` tasks side by side.  The movie records of every usable
+    fetched with up to ``concurrency`` requests at a time, ``per_task`` of them in each task.  The movie records of every usable
     page are landed under the run date, and every range gets a status: 200 when all its
     pages were fetched, 500 when one failed and has to be fetched again.  The fetched
     pages are written once and everything after reads that copy, so no page is
@@ -248,7 +252,7 @@ def extract_movies(
     """
     spark = pages.sparkSession
     fetched_path = f"{root}/bronze/fetched_pages"
-    scan = fetching.fetch_pages(pages, fetch, max_attempts, wait_seconds, concurrency, secret)
+    scan = fetching.fetch_pages(pages, fetch, max_attempts, wait_seconds, concurrency, secret, per_task)
     scan.write.mode("overwrite").parquet(fetched_path)
     fetched = spark.read.schema(fetching.FETCHED_SCHEMA).parquet(fetched_path)
     per_range = fetched.groupBy("start_page", "end_page").agg(
@@ -273,3 +277,38 @@ def extract_movies(
         F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("landed_rows"),
         landing_key(F.lit(run_date).cast("date"), "start_page", "end_page").alias("landing_key"),
     )
+
+
+# Session setting with the address of a page of the movie API, such as
+# https://api.example/movies?page={page}&key={secret}, and the variable that holds the key.
+API_URL_CONF = "cinelake.apiUrl"
+API_KEY_VARIABLE = "MOVIE_API_KEY"
+REQUESTS_AT_ONCE, REQUESTS_PER_TASK = 64, 8
+
+
+def live_movie_extraction(
+    spark: SparkSession,
+    folder: str,
+    fetch: fetching.Fetch | None = None,
+    run_date: str | None = None,
+    store_root: str | None = None,
+    wait_seconds: float = fetching.WAIT_SECONDS,
+) -> DataFrame:
+    """Fetch the page ranges that the inbox asks for from the movie API and land their records.
+
+    ``fetch`` defaults to requests to the address in the session setting ``cinelake.apiUrl``,
+    and ``run_date`` to today in UTC.  At most ``REQUESTS_AT_ONCE`` requests are in flight.
+    Returns one row per range with its status and landed records.
+    """
+    secret = os.environ.get(API_KEY_VARIABLE)
+    pages = X.planned_pages(X.requested_ranges(_messages(spark, folder)))
+    return extract_movies(
+        pages,
+        fetch or fetching.http_fetcher(spark.conf.get(API_URL_CONF), secret),
+        store_root or new_run_folder(spark, "live"),
+        run_date or f"{datetime.now(UTC):%Y-%m-%d}",
+        wait_seconds=wait_seconds,
+        concurrency=REQUESTS_AT_ONCE,
+        secret=secret,
+        per_task=REQUESTS_PER_TASK,
+    )

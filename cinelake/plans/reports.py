@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import analytics, reports
+from cinelake.operators import analytics, reports, review_words
 from cinelake.plans import common
 from cinelake.plans.gold import (
     MOVIE_ANALYTICS_SQL,
@@ -526,3 +526,23 @@ def movie_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         common.raw(spark, folder, "raw_tag_count"),
         common.raw(spark, folder, "raw_tags"),
     )
+
+
+DISTINCTIVE_REVIEW_WORDS_SQL = r"""
+WITH texts AS (SELECT DISTINCT item_id, txt FROM raw_reviews WHERE item_id IS NOT NULL AND txt IS NOT NULL),
+     words AS (SELECT item_id, lower(unnest(regexp_extract_all(replace(txt, '<br />', ' '), '\p{L}+'))) AS word FROM texts),
+     uses AS (SELECT item_id, word, count(*) AS uses FROM words GROUP BY ALL),
+     spread AS (SELECT word, count(*) AS movies FROM uses GROUP BY word),
+     weighed AS (SELECT item_id, word, uses, movies,
+                        uses * ln((SELECT count(DISTINCT item_id) FROM uses) / movies) AS weight
+                 FROM uses JOIN spread USING (word))
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(weight, 9) DESC, word) AS INTEGER) AS rank,
+       word, uses, movies, weight
+FROM weighed WHERE weight > 0
+QUALIFY rank <= 10
+"""
+
+
+def distinctive_review_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that most set the reviews of each movie apart from those of other movies."""
+    return review_words.distinctive_words(common.raw(spark, folder, "raw_reviews"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 from pyspark import TaskContext
@@ -10,6 +11,7 @@ from pyspark import TaskContext
 from cinelake.operators import extraction as X
 from cinelake.operators import fetching
 from cinelake.plans import extraction
+from cinelake.sources.feeds import read_feed
 from cinelake.sources.landing import read_landing
 from tests.conftest import data_dir
 
@@ -79,3 +81,34 @@ def test_extraction_spreads_pages_and_lands_the_usable_ones(spark, scratch):
     assert got == {1: (100, 1, 500, 99), 101: (100, 0, 200, 100), 201: (100, 0, 200, 100)}
     tasks = read_landing(spark, scratch + "/landing", "2024-03-09").groupBy("Titulo").count().collect()
     assert len(tasks) == 6 and max(r["count"] for r in tasks) < 100
+
+
+def test_tasks_overlap_requests_within_one_limit(spark, tmp_path):
+    """Every request leaves a file with the times it ran; the files tell how many ran at once."""
+    folder = str(tmp_path)
+
+    def fetch(row, attempt):
+        begun = time.time()
+        time.sleep(0.2)
+        with open(f"{folder}/{int(row['page_number'])}", "w", encoding="utf-8") as times:
+            times.write(f"{begun} {time.time()} {TaskContext.get().partitionId()}")
+        return 200, "{}"
+
+    found = fetching.fetch_pages(_pages(spark, range(60)), fetch, wait_seconds=0, concurrency=7, per_task=3)
+    assert {row.page_number for row in found.collect()} == set(range(60))
+    runs = [(float(a), float(b), task) for a, b, task in (path.read_text().split() for path in tmp_path.iterdir())]
+    at_once = lambda runs: max(sum(a <= begun < b for a, b, _ in runs) for begun, _, _ in runs)
+    assert 3 < at_once(runs) <= 7
+    assert {at_once([run for run in runs if run[2] == task]) for task in {run[2] for run in runs}} == {3}
+
+
+def test_live_extraction_fetches_what_the_inbox_asks_for(spark, scratch):
+    def fetch(row, attempt):
+        page = int(row["page_number"])
+        return 200, json.dumps({"page": page, "results": [{"id": page, "title": f"made up {page}"}]})
+
+    folder = data_dir("sf0.001")
+    report = extraction.live_movie_extraction(spark, folder, fetch, "2024-03-09", scratch, wait_seconds=0).collect()
+    ranges = X.requested_ranges(X.decode_range_messages(read_feed(spark, folder, "range_inbox"))).collect()
+    assert {(r.start_page, r.end_page) for r in report} == {tuple(r) for r in ranges}
+    assert all((r.status, r.landed_rows) == (200, r.end_page - r.start_page + 1) for r in report)
