@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import analytics, reports, review_words
+from cinelake.operators import analytics, raters, reports, review_words
 from cinelake.plans import common
 from cinelake.plans.gold import (
     MOVIE_ANALYTICS_SQL,
@@ -546,3 +546,36 @@ QUALIFY rank <= 10
 def distinctive_review_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten words that most set the reviews of each movie apart from those of other movies."""
     return review_words.distinctive_words(common.raw(spark, folder, "raw_reviews"))
+
+
+RATER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', rated_at)) AS month FROM raw_ratings),
+     firsts AS (SELECT user_id, min(month) AS first FROM active GROUP BY user_id),
+     groups AS (SELECT first, count(*) AS users FROM firsts GROUP BY first),
+     grid AS (SELECT first, users, unnest(range(0, 1 + datediff('month', first, (SELECT max(month) FROM active)))) AS since
+              FROM groups),
+     counted AS (SELECT first, datediff('month', first, month) AS since, count(*) AS n
+                 FROM active JOIN firsts USING (user_id) GROUP BY ALL)
+SELECT strftime(first, '%Y-%m') AS first_month, CAST(since AS INTEGER) AS months_since, users,
+       coalesce(n, 0) AS active_users, coalesce(n, 0) / users AS share
+FROM grid LEFT JOIN counted USING (first, since)
+"""
+
+
+def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users who gave their first rating in a month, how many still rate in each later month."""
+    return raters.retention(common.raw(spark, folder, "raw_ratings"))
+
+
+RATINGS_WITH_HISTORY_SQL = f"""
+SELECT item_id, user_id, rating, rated_at, count(rating) OVER u AS user_ratings_before, avg(rating) OVER u AS user_avg_before,
+       count(rating) OVER i AS item_ratings_before, avg(rating) OVER i AS item_avg_before
+FROM {_DISTINCT_RATINGS} r
+WINDOW u AS (PARTITION BY user_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       i AS (PARTITION BY item_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
+def ratings_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct rating with the number and mean of earlier ratings by its user and of its movie."""
+    return raters.ratings_with_history(common.raw(spark, folder, "raw_ratings"))

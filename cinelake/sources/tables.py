@@ -219,6 +219,12 @@ class TableStore:
             self._publish(spec, number + 1, free)
         self._refresh_if_registered(spec)
 
+    def clear_replaced(self, spec: TableSpec) -> None:
+        """Leave no file of the rows that the last replacement replaced."""
+        if self.format in FILE_FORMATS and self.stored(spec):
+            free = FOLDERS[self._published(spec)[1] == FOLDERS[0]]
+            self._write(self.spark.createDataFrame([], spec.struct()), spec, "overwrite", f"{self.home(spec)}/{free}")
+
     def _location_of(self, spec: TableSpec) -> str | None:
         if not self.spark.catalog.tableExists(spec.qualified_name):
             return None
