@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.near_copies import text_id
 from cinelake.llm.spans import SPANS_TYPE, Span, as_rows, report
-from cinelake.llm.texts import kept_once, map_batches
+from cinelake.llm.texts import kept_once, map_batches, set_apart
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "term"]
@@ -205,9 +205,9 @@ def redact_personal_data(
     found = find_personal_data(documents.select(text_id().alias("doc_id"), "text"), disclosure, contexts)
     found = found.filter(F.size("spans") > 0).dropDuplicates(["doc_id"])
     found = found.select(F.col("doc_id").alias("redacted_id"), F.col("spans").alias("redacted_spans"))
-    joined = documents.join(found, text_id() == F.col("redacted_id"), "left")
-    text = F.arrow_udf(_redacted, "string")("text", "redacted_spans").alias("text")
-    return joined.select(*(text if name == "text" else name for name in documents.columns))
+    rows, columns = set_apart(documents, "text")
+    joined = rows.join(found, text_id() == F.col("redacted_id"), "left")
+    return joined.withColumn("text", F.arrow_udf(_redacted, "string")("text", "redacted_spans")).select(columns)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

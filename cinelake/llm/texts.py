@@ -81,6 +81,16 @@ def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def set_apart(df: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with all but the ``used`` columns in a struct, and the columns to select to get them back.
+
+    A step may then add columns of any name without touching those of its input.
+    """
+    others = [F.col(f"`{name}`").alias(f"c{n}") for n, name in enumerate(df.columns) if name not in used]
+    back = [F.col(name) if name in used else F.col(f"others.c{n}").alias(name) for n, name in enumerate(df.columns)]
+    return df.select(*used, F.struct(F.lit(0).alias("none"), *others).alias("others")), back
+
+
 def kept_once(df: DataFrame) -> DataFrame:
     """The rows computed once and stored as a table in the shared folder of the session.
 

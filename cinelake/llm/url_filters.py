@@ -2,10 +2,12 @@
 
 The paths of each host form a tree of templates.  Level by level, a path segment stays
 as it is only where it stands for many pages whose labels differ clearly from those of
-its siblings.  All other segments under the same parent become one wildcard: values that
-vary from page to page, and branches that are statistically alike.  A template is
-rejected when the smoothed share of its good pages is below ``purity``; templates
-without labels have the share of the whole table.
+its siblings.  All other segments under the same parent become one wildcard ``*``.
+Segments that stay but have much the same share of good pages are merged into one branch,
+``{ads+2}`` for ``ads`` and two others.  A template is done, and ends in ``/**``, when its
+pages are few or have labels of one kind only, so the tree is as deep as the labels ask for.
+A template is rejected when the smoothed share of its good pages is below ``purity``;
+templates without labels have the share of the whole table.
 
 Listed rules come before templates.  A rule covers its host, all subdomains and all
 paths that start with its path, and the longest rule wins.
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.texts import kept_once
@@ -31,10 +33,10 @@ RULES = {
     "net/es/": BLOCK,
     "net/fr/": BLOCK,
 }
-#: Path segments that templates tell apart; what lies deeper is one wildcard.
-DEPTH = 3
 #: Pages that a segment needs to stay apart, and the standard errors its labels must differ by.
 SUPPORT, DIFFERENCE = 50, 3.0
+#: Steps in the share of good pages by which the segments of a parent are compared.
+STEPS = 100
 #: Weight of the table's share of good pages in a template, in pages, and the share a template needs.
 PRIOR, PURITY = 10.0, 0.5
 
@@ -60,35 +62,71 @@ def _share(prior: float = 0.0, overall: float = 0.0) -> Column:
     return (F.sum(F.col("good").cast("int")) + prior * overall) / (F.count("good") + prior)
 
 
-def templates(addresses: DataFrame, depth: int = DEPTH) -> DataFrame:
+def merged_branches(apart: DataFrame) -> DataFrame:
+    """(template, segment, branch): segments of one parent with similar shares of good pages get one branch.
+
+    ``apart`` has the number of ``labelled`` and ``good`` pages of each segment.  They are added up
+    per step of the share first, so that no task orders all segments of a parent.
+    """
+    step = F.floor(STEPS * F.col("good") / F.col("labelled")).alias("step")
+    steps = apart.groupBy("template", step).agg(
+        F.sum("labelled").alias("labelled"), F.sum("good").alias("good"), F.min("segment").alias("first"), F.count("segment").alias("n")
+    )
+    order = Window.partitionBy("template").orderBy("step")
+    labelled, good = F.lag("labelled").over(order), F.lag("good").over(order)
+    both = (F.col("good") + good) / (F.col("labelled") + labelled)
+    error = F.sqrt(both * (1 - both) * (1 / F.col("labelled") + 1 / labelled))
+    unlike = F.abs(F.col("good") / F.col("labelled") - good / labelled) > DIFFERENCE * error
+    steps = steps.withColumn("opens", F.coalesce(unlike, F.lit(True)).cast("int"))
+    steps = steps.withColumn("group", F.sum("opens").over(order))
+    group = Window.partitionBy("template", "group")
+    first, others = F.min("first").over(group), F.sum("n").over(group) - 1
+    branch = F.when(others == 0, first).otherwise(F.format_string("{%s+%d}", first, others))
+    named = steps.select("template", "step", branch.alias("branch"))
+    return apart.select("template", "segment", step).join(named, ["template", "step"]).drop("step")
+
+
+def templates(addresses: DataFrame) -> DataFrame:
     """``addresses`` (host, path, good and others) with the ``template`` of each."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = addresses.withColumn("segments", segments).withColumn("template", F.col("host"))
-    for level in range(depth):
-        rows = kept_once(rows.withColumn("segment", F.get("segments", F.lit(level))))
-        counted = F.count(F.lit(1)).alias("pages"), F.count("good").alias("labelled"), _share().alias("share")
-        parents = rows.groupBy("template").agg(F.count("good").alias("all_labelled"), _share().alias("all_share"))
-        own = rows.filter(F.col("segment").isNotNull()).groupBy("template", "segment").agg(*counted)
-        error = F.sqrt(F.col("all_share") * (1 - F.col("all_share")) / F.col("labelled"))
-        apart = F.abs(F.col("share") - F.col("all_share")) > DIFFERENCE * error
-        stays = own.filter((F.col("pages") >= SUPPORT) & (F.col("labelled") > 0)).join(parents, "template").filter(apart)
-        stays = stays.select("template", "segment", F.lit(True).alias("stays"))
-        name = F.when(F.col("segment").isNull(), "").when(F.col("stays"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        rows = rows.join(stays, ["template", "segment"], "left").withColumn("template", F.concat("template", name))
-        rows = rows.drop("segment", "stays")
-    deeper = F.when(F.size("segments") > depth, "/**").otherwise("")
-    return rows.withColumn("template", F.concat("template", deeper)).drop("segments")
-
-
-def judge_urls(
-    pages: DataFrame, rules: dict[str, str] = RULES, depth: int = DEPTH, purity: float = PURITY
-) -> DataFrame:
+    rows = kept_once(addresses.withColumn("segments", segments).withColumn("template", F.col("host")))
+    done, level = [], 0
+    while True:
+        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
+        counts = F.count(F.lit(1)).alias("pages"), F.count("good").alias("labelled"), F.count_if("good").alias("good")
+        own = rows.filter(F.col("segment").isNotNull()).groupBy("template", "segment").agg(*counts)
+        parents = own.groupBy("template").agg(
+            F.sum("pages").alias("all_pages"), F.sum("labelled").alias("all_labelled"), F.sum("good").alias("all_good")
+        )
+        mixed = (F.col("all_good") > 0) & (F.col("all_good") < F.col("all_labelled"))
+        parents = kept_once(parents.filter((F.col("all_pages") >= SUPPORT) & mixed))
+        if parents.isEmpty():
+            break
+        share = F.col("all_good") / F.col("all_labelled")
+        error = F.sqrt(share * (1 - share) / F.col("labelled"))
+        differs = F.abs(F.col("good") / F.col("labelled") - share) > DIFFERENCE * error
+        apart = own.filter((F.col("pages") >= SUPPORT) & (F.col("labelled") > 0)).join(parents, "template").filter(differs)
+        branches = merged_branches(kept_once(apart.select("template", "segment", "labelled", "good")))
+        goes_on = F.col("segment").isNotNull() & F.col("open").isNotNull()
+        named = rows.join(parents.select("template", F.lit(True).alias("open")), "template", "left")
+        named = named.join(branches, ["template", "segment"], "left").withColumn("open", goes_on)
+        below = F.when(F.col("open"), F.concat(F.lit("/"), F.coalesce("branch", F.lit("*"))))
+        rest = F.when(F.col("segment").isNotNull(), "/**").otherwise("")
+        named = kept_once(named.withColumn("template", F.concat("template", F.coalesce(below, rest))).drop("segment", "branch"))
+        done.append(named.filter(~F.col("open")).drop("open", "segments"))
+        rows, level = named.filter("open").drop("open"), level + 1
+    rest = F.when(F.col("segment").isNotNull(), "/**").otherwise("")
+    last = rows.withColumn("template", F.concat("template", rest)).drop("segment", "segments")
+    return reduce(DataFrame.unionByName, done, last)
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, purity: float = PURITY) -> DataFrame:
     """Per row of ``pages`` (page_id, url, good): host, path, rule, template and verdict.
 
     ``good`` is the label of the page, null where it has none.
     """
     host, path = host_and_path(F.col("url"))
-    rows = kept_once(templates(pages.select("page_id", "good", host.alias("host"), path.alias("path")), depth))
+    rows = kept_once(templates(pages.select("page_id", "good", host.alias("host"), path.alias("path"))))
     overall = rows.agg(_share().alias("share")).first()["share"]
     overall = 1.0 if overall is None else overall
     known = rows.filter(F.col("good").isNotNull()).groupBy("template").agg(_share(PRIOR, overall).alias("purity"))

@@ -1,7 +1,11 @@
 """Web archives as an exact round trip, address verdicts, and nearest vectors against all products."""
 
 import io
+import itertools
+import math
+import random
 import zlib
+from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -56,6 +60,69 @@ def test_rules_and_templates(spark):
     assert url_filters.judge_urls(pages.limit(0)).count() == 0
 
 
+def _plain_templates(rows, prefix="h.org", level=0):
+    """Templates of (segments, good) rows by the same rules, one parent after the other."""
+    ended = {n: prefix for n, (segments, _) in rows.items() if len(segments) <= level}
+    going = {n: row for n, row in rows.items() if n not in ended}
+    labels = [good for _, good in going.values() if good is not None]
+    if len(going) < url_filters.SUPPORT or not 0 < sum(labels) < len(labels):
+        return ended | dict.fromkeys(going, f"{prefix}/**")
+    share, apart = sum(labels) / len(labels), []
+    for segment in sorted({segments[level] for segments, _ in going.values()}):
+        own = [good for segments, good in going.values() if segments[level] == segment]
+        known = [good for good in own if good is not None]
+        if len(own) >= url_filters.SUPPORT and known:
+            error = math.sqrt(share * (1 - share) / len(known))
+            if abs(sum(known) / len(known) - share) > url_filters.DIFFERENCE * error:
+                apart.append((math.floor(url_filters.STEPS * sum(known) / len(known)), segment, len(known), sum(known)))
+    groups, before = [], None
+    for _, same in itertools.groupby(sorted(apart), key=lambda row: row[0]):
+        same = list(same)
+        n, good = sum(row[2] for row in same), sum(row[3] for row in same)
+        if before:
+            both = (good + before[1]) / (n + before[0])
+            error = math.sqrt(both * (1 - both) * (1 / n + 1 / before[0]))
+        if not before or abs(good / n - before[1] / before[0]) > url_filters.DIFFERENCE * error:
+            groups.append([])
+        groups[-1] += [row[1] for row in same]
+        before = n, good
+    names = {s: min(group) if len(group) == 1 else f"{{{min(group)}+{len(group) - 1}}}" for group in groups for s in group}
+    branches = defaultdict(dict)
+    for n, row in going.items():
+        branches[names.get(row[0][level], "*")][n] = row
+    return ended | {n: t for name, part in branches.items() for n, t in _plain_templates(part, f"{prefix}/{name}", level + 1).items()}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_templates_equal_plain_ones_on_random_trees(spark, seed):
+    pick = random.Random(seed)
+    rows = {}
+    for n in range(3000):
+        segments = [pick.choice("abcd") for _ in range(pick.randint(0, 5))] + [str(n)] * pick.randint(0, 1)
+        # How good a page is depends on its first and on its fourth segment.
+        chance = 0.9 - 0.5 * (segments[:1] in (["a"], ["b"])) - 0.4 * (segments[3:4] == ["c"])
+        rows[n] = segments, None if pick.random() < 0.2 else pick.random() < chance
+    frame = spark.createDataFrame([(n, f"http://h.org/{'/'.join(s)}", g) for n, (s, g) in rows.items()], "page_id long, url string, good boolean")
+    found = {r.page_id: r for r in url_filters.judge_urls(frame, rules={}).collect()}
+    wanted = _plain_templates(rows)
+    assert {n: r.template for n, r in found.items()} == wanted
+    assert any("{" in template for template in wanted.values())
+    labels = [good for _, good in rows.values() if good is not None]
+    known = defaultdict(list)
+    for n, (_, good) in rows.items():
+        known[wanted[n]] += [] if good is None else [good]
+    for n, r in found.items():
+        own = known[wanted[n]]
+        purity = (sum(own) + url_filters.PRIOR * sum(labels) / len(labels)) / (len(own) + url_filters.PRIOR)
+        assert r.purity == pytest.approx(purity) and r.verdict == ("block" if purity < url_filters.PURITY else "allow")
+
+
+def test_a_bad_section_deep_below_a_good_neighbour_is_blocked(spark):
+    rows = [(n, f"http://h.org/a/b/c/{'bad' if n % 2 else 'good'}/{n}", n % 2 == 0) for n in range(1000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, good boolean")
+    assert all((r.verdict == "block") == (r.page_id % 2 == 1) for r in url_filters.judge_urls(pages).collect())
+
+
 def test_nearest_vectors_equal_all_products(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CANDIDATES", 300)
     pick = np.random.default_rng(2)

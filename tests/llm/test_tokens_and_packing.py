@@ -10,6 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from cinelake.llm import packing, tokens
+from tests.llm.conftest import prose
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -73,3 +74,17 @@ def test_a_window_is_filled_with_the_tail_most_like_its_seed():
     kinds = [pick.integers(k * 1000, k * 1000 + 300, 500).astype("<u4") for k in (1, 2, 1, 2)]
     first = next(packing.fill_windows(kinds))
     assert [n for n, _, _ in first][:2] == [0, 2]
+
+
+def test_documents_that_resemble_each_other_meet_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD", 64)
+    path = os.path.join(FOLDER, packing.TOKENIZER_FILE)
+    rows = [(n, prose(100, n)) for n in range(3000)]
+    # Made-up near copies: every tenth text again, with one word in twenty changed.
+    changed = lambda text, n: " ".join(f"x{n}" if k % 20 == n % 20 else word for k, word in enumerate(text.split()))
+    rows += [(n + 10_000, changed(text, n)) for n, text in rows[::10]]
+    sequences = defaultdict(set)
+    for piece in packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path).collect():
+        sequences[piece.doc_id].add(piece.sequence_id)
+    together = sum(bool(sequences[n] & sequences[n + 10_000]) for n in range(0, 3000, 10))
+    assert together >= 0.9 * 300
