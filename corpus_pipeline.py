@@ -3,6 +3,10 @@
 Every stage takes the rows that the stage before it kept.  ``run`` stores the result of
 each stage in the shared folder of the session and reads it back for the next one, so a
 lost executor costs at most the stage it worked on.
+
+Null and empty texts have too few words for the quality rules and go there.  Of repeated rows
+one stays, like of other copies.  Columns that a stage does not need pass through unchanged,
+whatever their names.  No documents give no pieces.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from cinelake.llm.languages import UNDETERMINED, fit_models, identify
 from cinelake.llm.near_copies import without_near_copies
 from cinelake.llm.packing import TOKENIZER_FILE, pack_documents
 from cinelake.llm.perplexity import judge_documents
+from cinelake.llm.texts import set_apart
 from cinelake.session import new_run_folder
 
 #: Share of its words that the main language of a document must explain.
@@ -25,17 +30,19 @@ MAIN_LANGUAGE = 0.4
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with enough words, little repetition and a usual perplexity."""
-    return judge_documents(docs).filter("quality.kept").select(docs.columns)
+    rows, columns = set_apart(docs, "lang", "text")
+    return judge_documents(rows).filter("quality.kept").select(columns)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a main language; ``lang`` is filled where it was null."""
-    found = docs.withColumn("identified", identify(*fit_models(docs)))
+    rows, columns = set_apart(docs, "lang", "text")
+    found = rows.withColumn("identified", identify(*fit_models(docs)))
     main = (F.col("identified.lang_pred") != UNDETERMINED) & (F.col("identified.score") >= MAIN_LANGUAGE)
     # Without any labelled document there is nothing to judge by, and all stay.
     learned = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).isEmpty()
     kept = found if learned else found.filter(main).withColumn("lang", F.coalesce("lang", "identified.lang_pred"))
-    return kept.select(docs.columns)
+    return kept.select(columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
