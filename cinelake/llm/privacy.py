@@ -1,13 +1,15 @@
 """Personal data: plain identifiers, and the terms that give them away.
 
 Mail addresses, IP addresses, payment cards and phone numbers are found by their form.
-Each different value is a protected entity.  Terms that stand near an entity are then
-weighed by how much they reveal of it: the pointwise mutual information of term and
-entity over the whole corpus, as a share of the information that the entity itself
-carries.  The share is 1 when the term occurs nowhere but near the entity.  Terms that
-reach ``disclosure`` in at least ``contexts`` different contexts are spans of kind
-``term`` wherever they occur.  Repeated passages count as one context, so copies alone
-make no term revealing.  ``redact_personal_data`` removes both from the texts.
+Each different value is a protected entity.  Every word in the sentence of an entity is
+then weighed by how much it reveals of it over the whole corpus.  The pointwise mutual
+information of word and entity falls short of the information that the entity itself
+carries by -log p(entity | word), so the word reveals the entity when that probability
+reaches ``disclosure``.  It is smoothed by the number of different contexts: a word
+capitalised inside a sentence, likely a name, can reveal an entity that occurs once, and
+other words need three contexts.  Repeated passages count as one context, so copies alone add no evidence.
+Revealing words are spans of kind ``term`` wherever they occur.
+``redact_personal_data`` removes both from the texts.
 
 A null text counts as empty.  Rows that repeat a ``doc_id`` with another text share the
 terms found in either.  An empty table gives an empty result.
@@ -17,10 +19,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,13 @@ from cinelake.llm.texts import kept_once, map_batches, set_apart
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "term"]
-DISCLOSURE = 0.95
-CONTEXTS = 3
-#: Characters on either side of an entity whose words count as its context.
-NEAR = 60
-#: Size of the bit set that preselects terms in tasks; exact comparisons follow.
-BITS = 1 << 20
+DISCLOSURE = 0.75
+#: Contexts without the entity that are assumed beside those seen, for capitalised and for other words.
+NAME_DOUBT, WORD_DOUBT = 0.25, 1.0
+#: Size of the bit set that preselects terms in tasks (8 MB); exact comparisons follow.
+BITS = 1 << 26
+#: Bits in one value of Spark's bitmap aggregate.
+BITMAP = 1 << 15
 
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -46,6 +48,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
+SENTENCE_END = re.compile(r"[.!?](?=\s)|[\n。！？]")
 
 
 def luhn(digits: str) -> bool:
@@ -82,12 +85,27 @@ def find_identifiers(text: str) -> list[Span]:
     return spans
 
 
-def _context(text: str, span: Span) -> dict:
-    """The entity and the different words around it; ``place`` tells contexts apart."""
-    _, start, end = span
-    before, after = text[max(0, start - NEAR) : start], text[end : end + NEAR]
-    words = sorted({w.lower() for part in (before, after) for w in WORD.findall(part)})
-    return {"entity": text[start:end].lower(), "place": crc32(" ".join(words).encode()), "terms": words}
+def _contexts(text: str, spans: list[Span]) -> list[dict]:
+    """Each entity with the words of its sentence, up to the entities next to it; ``place`` tells contexts apart.
+
+    A word thus belongs to two entities at most, however many a sentence lists.
+    """
+    ordered = sorted((start, end) for _, start, end in spans)
+    before = [0, *(end for _, end in ordered)]
+    after = [*(start for start, _ in ordered[1:]), len(text)]
+    found = []
+    for (start, end), low, high in zip(ordered, before, after, strict=False):
+        *earlier, near = SENTENCE_END.split(text[low:start])
+        words = WORD.findall(near)
+        # The first word of a sentence is capitalised whatever it is.
+        first = len(words[:1]) if earlier or not low else 0
+        words += WORD.findall(SENTENCE_END.split(text[end:high], maxsplit=1)[0])
+        named = {w.lower() for w in words[first:] if w[0].isupper()}
+        terms = sorted(Counter(w.lower() for w in words).items())
+        place = crc32(" ".join(term for term, _ in terms).encode())
+        terms = [{"term": term, "n": n, "named": term in named} for term, n in terms]
+        found.append({"entity": text[start:end].lower(), "place": place, "terms": terms})
+    return found
 
 
 def find_entities(documents: DataFrame) -> DataFrame:
@@ -99,54 +117,61 @@ def find_entities(documents: DataFrame) -> DataFrame:
             yield {
                 "doc_id": ids,
                 "spans": [as_rows(spans, KINDS) for spans in found],
-                "contexts": [[_context(text, s) for s in spans] for text, spans in zip(texts, found, strict=True)],
+                "contexts": [_contexts(text or "", spans) for text, spans in zip(texts, found, strict=True)],
             }
 
-    contexts = "array<struct<entity: string, place: long, terms: array<string>>>"
+    contexts = "array<struct<entity: string, place: long, terms: array<struct<term: string, n: long, named: boolean>>>>"
     return map_batches(documents, ["doc_id", "text"], f"doc_id long, spans {SPANS_TYPE}, contexts {contexts}", find)
 
 
-def _bit(term: str) -> int:
-    return crc32(term.encode()) % BITS
+def _term_bits(terms: DataFrame) -> bytes:
+    """Bit set of the terms; ``BITS`` bits reach the driver at most, however many terms there are."""
+    bit = F.crc32(F.encode("term", "UTF-8")) % BITS
+    part = F.bitmap_construct_agg(bit % BITMAP).alias("bits")
+    bits = bytearray(BITS // 8)
+    for row in terms.groupBy(F.floor(bit / BITMAP).alias("part")).agg(part).collect():
+        bits[row.part * BITMAP // 8 : (row.part + 1) * BITMAP // 8] = row.bits
+    return bytes(bits)
 
 
-def _term_bits(terms: DataFrame) -> np.ndarray:
-    """Bit set of the terms; at most ``BITS`` numbers reach the driver, however many terms there are."""
-    rows = terms.select((F.crc32(F.encode("term", "UTF-8")) % BITS).alias("bit")).distinct().toArrow()
-    bits = np.zeros(BITS, bool)
-    bits[rows["bit"].to_numpy().astype(np.int64)] = True
-    return bits
+def _selected(words: Iterable[str], bits: bytes) -> set[str]:
+    """The different words that the bit set may hold."""
+    codes = ((w, crc32(w.encode("utf-8", "replace")) % BITS) for w in set(words))
+    return {w for w, code in codes if bits[code >> 3] >> (code & 7) & 1}
 
 
 def count_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, n): occurrences in all texts of at least the given terms, summed per task first."""
+    """(term, n): occurrences in all texts of at least the given terms, summed per batch first."""
     bits = _term_bits(terms)
 
     def count(batches: Iterator[list[list]]) -> Iterator[dict[str, list]]:
         for (texts,) in batches:
-            n = Counter(w for text in texts if text for w in WORD.findall(text.lower()) if bits[_bit(w)])
-            yield {"term": list(n), "n": list(n.values())}
+            n: Counter[str] = Counter()
+            for text in texts:
+                n.update(map(str.lower, WORD.findall(text or "")))
+            found = sorted(_selected(n, bits))
+            yield {"term": found, "n": [n[term] for term in found]}
 
     return map_batches(documents, ["text"], "term string, n long", count).groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def revealing_terms(
-    documents: DataFrame, entities: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS
-) -> DataFrame:
+def revealing_terms(documents: DataFrame, entities: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """(term): words that reveal an entity of ``entities``, by their counts in ``documents``."""
-    found = entities.select(F.explode("contexts").alias("c")).select("c.*")
-    near = found.select("entity", "place", F.explode("terms").alias("term"))
-    together = near.groupBy("entity", "term", "place").agg(F.count(F.lit(1)).alias("n"))
-    together = together.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("places"))
-    together = kept_once(together.filter(F.col("places") >= contexts))
-    if together.isEmpty():
-        return together.select("term")
-    totals = found.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n"))
-    weighed = together.join(totals, "entity").join(count_terms(documents, together), "term")
-    # log p(entity | term) / p(entity), as a share of -log p(entity).
-    own = -F.log(F.col("entity_n") / (entities.count() + F.col("entity_n")))
-    shared = F.log(F.least(F.lit(1.0), F.col("together") / F.col("n"))) + own
-    return weighed.filter(shared >= disclosure * own).select("term").distinct()
+    near = entities.select(F.explode("contexts").alias("c")).select("c.entity", "c.place", F.inline("c.terms"))
+    sums = F.sum("n").alias("n"), F.max("named").alias("named")
+    together = near.groupBy("entity", "term", "place").agg(*sums)
+    together = together.groupBy("entity", "term").agg(
+        F.sum("n").alias("together"), F.count(F.lit(1)).alias("places"), F.max("named").alias("named")
+    )
+    certain = F.col("places") / (F.col("places") + F.when(F.col("named"), NAME_DOUBT).otherwise(WORD_DOUBT))
+    # Words with too few contexts cannot reach the threshold, whatever their count elsewhere.
+    possible = kept_once(together.select("term", "together", certain.alias("certain")).filter(certain >= disclosure))
+    if possible.isEmpty():
+        return possible.select("term")
+    weighed = possible.join(count_terms(documents, possible), "term")
+    # A word between two mentions of an entity is near both, but occurs once.
+    share = F.least(F.lit(1.0), F.col("together") / F.col("n"))
+    return weighed.filter(share * F.col("certain") >= disclosure).select("term").distinct()
 
 
 def mark_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -155,25 +180,24 @@ def mark_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
 
     def mark(batches: Iterator[list[list]]) -> Iterator[dict[str, list]]:
         for ids, texts in batches:
-            found = [
-                (i, m[0].lower(), m.start(), m.end())
-                for i, text in zip(ids, texts, strict=True)
-                for m in WORD.finditer(text or "")
-                if bits[_bit(m[0].lower())]
-            ]
-            yield dict(zip(("doc_id", "term", "start", "end"), zip(*found), strict=True)) if found else {
-                k: [] for k in ("doc_id", "term", "start", "end")
-            }
+            found: dict[str, list] = {"doc_id": [], "term": [], "start": [], "end": []}
+            for i, text in zip(ids, texts, strict=True):
+                selected = _selected(map(str.lower, WORD.findall(text or "")), bits)
+                for match in WORD.finditer(text) if selected else ():
+                    if (term := match[0].lower()) in selected:
+                        for name, value in zip(found, (i, term, *match.span()), strict=True):
+                            found[name].append(value)
+            yield found
 
     found = map_batches(documents, ["doc_id", "text"], "doc_id long, term string, start long, end long", mark)
     span = F.struct("start", F.lit(KINDS.index("term")).alias("rank"), "end", F.lit("term").alias("kind"))
     return found.join(terms, "term", "left_semi").groupBy("doc_id").agg(F.collect_set(span).alias("marked"))
 
 
-def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
+def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Per row: ``doc_id`` and the ``spans`` of its identifiers and revealing terms."""
     entities = kept_once(find_entities(documents))
-    terms = kept_once(revealing_terms(documents, entities, disclosure, contexts))
+    terms = kept_once(revealing_terms(documents, entities, disclosure))
     if terms.isEmpty():
         return entities.select("doc_id", "spans")
     marked = mark_terms(documents, terms).withColumnRenamed("doc_id", "marked_id")
@@ -197,12 +221,10 @@ def _redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array([redacted(text, found) if text and found else text for text, found in rows], pa.string())
 
 
-def redact_personal_data(
-    documents: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS
-) -> DataFrame:
+def redact_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """``documents`` with identifiers and revealing terms in ``text`` replaced by their kind; nulls stay null."""
     # Spans belong to a text, and rows with the same number may have different ones.
-    found = find_personal_data(documents.select(text_id().alias("doc_id"), "text"), disclosure, contexts)
+    found = find_personal_data(documents.select(text_id().alias("doc_id"), "text"), disclosure)
     found = found.filter(F.size("spans") > 0).dropDuplicates(["doc_id"])
     found = found.select(F.col("doc_id").alias("redacted_id"), F.col("spans").alias("redacted_spans"))
     rows, columns = set_apart(documents, "text")

@@ -80,6 +80,27 @@ def test_redaction_removes_identifiers_and_revealing_terms(spark):
     assert found.filter("text IS NULL").count() == 1
 
 
+def test_a_name_beside_an_address_that_occurs_once_is_removed(spark):
+    # Made-up people and addresses.
+    rows = [(n, f"{prose(40, n)}. Ask the crew.", "en", "s", 1) for n in range(60)]
+    rows += [(70, f"{prose(20, 70)}. Ask Trillian, or t@ship.example, the crew. {prose(20, 71)}", "en", "s", 1)]
+    # Copies of one passage are one context, and no reason to remove its ordinary words.
+    rows += [(n, "Our gleaming brochure comes from info@shop.example today", "en", "s", 1) for n in range(80, 90)]
+    found = {r.doc_id: r.text for r in privacy.redact_personal_data(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert found[70] == rows[60][1].replace("Trillian", "<term>").replace("t@ship.example", "<email>")
+    assert "gleaming brochure comes from <email> today" in found[80]
+    assert all(found[n] == rows[n][1] for n in range(60))
+
+
+def test_words_belong_to_the_entities_next_to_them():
+    text = "Far off. Ann a@x.example met Bob b@x.example. Not here"
+    near = privacy._contexts(text, privacy.find_identifiers(text))
+    assert [(c["entity"], [t["term"] for t in c["terms"]]) for c in near] == [
+        ("a@x.example", ["ann", "bob", "met"]),
+        ("b@x.example", ["bob", "met"]),
+    ]
+
+
 def test_overlapping_spans_are_replaced_together():
     spans = [{"start": 2, "end": 6, "kind": "email"}, {"start": 4, "end": 8, "kind": "term"}, {"start": 3, "end": 5, "kind": "ip"}]
     assert privacy.redacted("0123456789", spans) == "01<email>89"
