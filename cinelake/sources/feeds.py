@@ -136,23 +136,6 @@ def stream_lines(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.text(f"{folder.rstrip('/')}/{name}*.json")
 
 
-def stream_folder(
-    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Every Parquet file below a folder of deliveries of one feed, read as a stream.
-
-    Files are taken oldest first, so deliveries written in order arrive in order.
-    """
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def read_json_lines(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """JSON Lines with a declared schema; malformed lines are kept with their text.
 

@@ -34,6 +34,21 @@ def test_charts_are_corrected_by_late_ratings_and_restarts(spark, sf0001, tmp_pa
     assert spark_rows(run()) == sql_rows(sf0001, streams.STREAM_WEEKLY_CHART_SQL)
 
 
+def test_late_ratings_are_told_apart_however_deliveries_are_batched(spark, sf0001, tmp_path):
+    want = sql_rows(sf0001, streams.STREAM_LATE_RATINGS_SQL)
+    assert want and spark_rows(streams.stream_late_ratings(spark, sf0001)) == want
+    arrivals = pq.read_table(f"{sf0001}/rating_arrivals.parquet").sort_by("delivered_at")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    run = lambda: streams.stream_late_ratings(spark, str(feed), str(tmp_path / "store"), files_per_batch=1)
+    third = len(arrivals) // 3
+    for n in range(3):
+        pq.write_table(arrivals.slice(n * third, third if n < 2 else None), feed / f"rating_arrivals_{n}.parquet")
+        late = run()
+    # A delivery may be cut between two files; it meets the same progress in both.
+    assert spark_rows(late) == want
+
+
 def test_no_file_keeps_an_erased_rating(spark, sf0001, scratch):
     erasure.erase_users(spark, sf0001, store_root=scratch)
     files = glob.glob(f"{scratch}/silver/ratings/**/*.parquet", recursive=True)
