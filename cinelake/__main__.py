@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from cinelake.plans import daily, erasure, estimates, extraction, gold, medallion, models, reports, silver, streams
+from cinelake.plans import daily, erasure, estimates, extraction, gold, medallion, models, reports, silver, streams, upkeep
 
-MODULES = (silver, gold, medallion, daily, erasure, reports, extraction, streams, estimates, models)
+MODULES = (silver, gold, medallion, daily, erasure, reports, extraction, streams, estimates, models, upkeep)
 
 
 def jobs() -> dict:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.operators import cleaning
 from cinelake.session import new_run_folder
@@ -50,6 +52,13 @@ def silver_tags_frame(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_tags(raw(spark, folder, "raw_tags"))
 
 
+def rating_deliveries(spark: SparkSession, folder: str) -> Iterator[tuple[datetime, DataFrame]]:
+    """Each delivery of the live rating feed with its time of arrival, oldest first; there is one a day."""
+    arrivals = raw(spark, folder, "rating_arrivals")
+    for (delivered_at,) in arrivals.select("delivered_at").distinct().orderBy("delivered_at").collect():
+        yield delivered_at, arrivals.filter(F.col("delivered_at") == F.lit(delivered_at)).drop("delivered_at")
+
+
 def silver_frames(spark: SparkSession, folder: str) -> Silver:
     return Silver(
         metadata=silver_metadata_frame(spark, folder),

@@ -18,6 +18,9 @@ breaks off leaves the old rows in place for every reader.  The registered table
 pointed at the published folder.  The folder before it keeps the old rows, for queries
 that still run on them, until the next replacement.
 
+Appends leave many small files.  ``compact`` merges those of the partitions that have any,
+in a folder beside the table, and then puts the merged partitions in place of the old ones.
+
 Registration creates the two databases and one external table per spec in the
 session catalog, idempotently, and recovers partitions so every folder on disk
 is visible to SQL.
@@ -28,7 +31,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,6 +139,13 @@ SCRATCH = "cinelake.scratch"
 FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
 # The folders of a table that its replacements fill in turn.
 FOLDERS = ("a", "b")
+# Compaction merges files that fit together into one of this size.
+FILE_BYTES = 128 << 20
+
+
+def _partition(path: Column) -> Column:
+    """Name of the folder that holds a file."""
+    return F.element_at(F.split(path, "/"), -2).alias("partition")
 
 
 class TableStore:
@@ -152,17 +162,20 @@ class TableStore:
         """The folder that holds all of the table's files."""
         return f"{self.root}/{spec.database}/{spec.name}"
 
-    def _published(self, spec: TableSpec) -> tuple[int, str]:
-        """How often the table was replaced, and the folder that holds its rows; (0, "") if it is not stored."""
-        marks = self._hadoop_path(f"{self.home(spec)}/_published")
+    def _marks(self, spec: TableSpec, step: str) -> list[str]:
+        marks = self._hadoop_path(f"{self.home(spec)}/_{step}")
         files = marks.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        names = [found.getPath().getName() for found in files.listStatus(marks)] if files.exists(marks) else []
-        return max(((int(number), folder) for number, folder in (name.split("-") for name in names)), default=(0, ""))
+        return [found.getPath().getName() for found in files.listStatus(marks)] if files.exists(marks) else []
 
-    def _publish(self, spec: TableSpec, number: int, folder: str) -> None:
-        mark = self._hadoop_path(f"{self.home(spec)}/_published/{number}-{folder}")
+    def _mark(self, spec: TableSpec, step: str, name: str) -> None:
+        mark = self._hadoop_path(f"{self.home(spec)}/_{step}/{name}")
         mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).createNewFile(mark)
 
+    def _published(self, spec: TableSpec) -> tuple[int, str]:
+        """How often the table was replaced, and the folder that holds its rows; (0, "") if it is not stored."""
+        names = (name.split("-") for name in self._marks(spec, "published"))
+        return max(((int(number), folder) for number, folder in names), default=(0, ""))
+
     def path(self, spec: TableSpec) -> str:
         """The folder with the table's current rows."""
         if self.format not in FILE_FORMATS:
@@ -189,6 +202,7 @@ class TableStore:
         if self.format in FILE_FORMATS and not self.stored(spec):
             self.overwrite(df, spec)
             return
+        self._place_merged(spec)
         self._write(df, spec, "append", self.path(spec))
         self._refresh_if_registered(spec)
 
@@ -216,14 +230,89 @@ class TableStore:
             number, folder = self._published(spec)
             free = FOLDERS[folder == FOLDERS[0]]
             self._write(df, spec, "overwrite", f"{self.home(spec)}/{free}")
-            self._publish(spec, number + 1, free)
+            self._mark(spec, "published", f"{number + 1}-{free}")
         self._refresh_if_registered(spec)
 
+    def _empty(self, spec: TableSpec, folder: str) -> None:
+        self._write(self.spark.createDataFrame([], spec.struct()), spec, "overwrite", f"{self.home(spec)}/{folder}")
+
     def clear_replaced(self, spec: TableSpec) -> None:
         """Leave no file of the rows that the last replacement replaced."""
         if self.format in FILE_FORMATS and self.stored(spec):
-            free = FOLDERS[self._published(spec)[1] == FOLDERS[0]]
-            self._write(self.spark.createDataFrame([], spec.struct()), spec, "overwrite", f"{self.home(spec)}/{free}")
+            self._empty(spec, FOLDERS[self._published(spec)[1] == FOLDERS[0]])
+            if self._marks(spec, "merged") and not self._unplaced(spec):
+                self._empty(spec, "merged")
+
+    # Compaction ----------------------------------------------------------
+
+    def _files_in(self, path: str) -> DataFrame:
+        """(partition, bytes) of each data file of a partitioned table; ``partition`` is its folder's name."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*")
+        # Only names and lengths are selected, so no file is opened.
+        return listed.load(path).select(_partition(F.col("path")), F.col("length").alias("bytes"))
+
+    def partition_files(self, spec: TableSpec) -> DataFrame:
+        """(partition, bytes) of each data file of the stored table."""
+        return self._files_in(self.path(spec))
+
+    def _in_large_files(self, spec: TableSpec, path: str, partitions: list[str]) -> DataFrame:
+        """The rows of the named partitions below ``path``, dealt so that each task writes one file of fitting size."""
+        # Files of one to two times the size: no two of them fit together into one.
+        files = F.greatest(F.lit(1), F.floor(F.sum("bytes") / FILE_BYTES)).alias("files")
+        sizes = self._files_in(path).filter(F.col("partition").isin(partitions)).groupBy("partition").agg(files)
+        # One row per partition.
+        before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+        layout = sizes.withColumn("first", F.coalesce(F.sum("files").over(before), F.lit(0)))
+        reader = self.spark.read.format(self.format).schema(spec.struct()).option("basePath", path)
+        rows = reader.load([f"{path}/{name}" for name in partitions])
+        columns = spec.struct().fieldNames()
+        # This path is URL-encoded, other than that of the listed files.
+        decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        dealt = rows.select(*columns, _partition(decoded)).join(layout, "partition")
+        target = F.col("first") + F.pmod(F.xxhash64(*columns), F.col("files"))
+        total = layout.agg(F.sum("files")).first()[0]
+        return dealt.repartitionById(total, target.cast("int")).select(*columns)
+
+    def compact(self, spec: TableSpec) -> None:
+        """Merge the small files of a partitioned table; its rows stay as they are.
+
+        Partitions in which no two files fit together into one of ``FILE_BYTES`` are left
+        alone.  If a run breaks off, ``read`` still finds every row once, and the next append
+        or compaction finishes the work.  Until then SQL may miss partitions that were being
+        put in place.  No other run may write to the table meanwhile.
+        """
+        if self.format not in FILE_FORMATS or not spec.partition_by:
+            raise ValueError(f"only partitioned tables of plain files are compacted, not {spec.qualified_name}")
+        self._place_merged(spec)
+        smallest = F.row_number().over(Window.partitionBy("partition").orderBy("bytes"))
+        pairs = self.partition_files(spec).withColumn("place", smallest).filter("place <= 2").groupBy("partition")
+        sizes = pairs.agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
+        partitions = [row.partition for row in sizes.filter((F.col("files") == 2) & (F.col("bytes") <= FILE_BYTES)).collect()]
+        if partitions:
+            merged = self._in_large_files(spec, self.path(spec), partitions)
+            self._save_partitions(merged, spec, f"{self.home(spec)}/merged", "static")
+            self._mark(spec, "merged", f"{self._published(spec)[0]}-{len(self._marks(spec, 'merged'))}")
+            self._place_merged(spec)
+            self._refresh_if_registered(spec)
+
+    def _save_partitions(self, df: DataFrame, spec: TableSpec, path: str, replaced: str) -> None:
+        """Replace all partitions below ``path`` ('static') or those that ``df`` has rows for ('dynamic')."""
+        writer = df.write.format(self.format).mode("overwrite").option("partitionOverwriteMode", replaced)
+        writer.partitionBy(spec.partition_by).save(path)
+
+    def _unplaced(self, spec: TableSpec) -> list[str]:
+        """The mark of merged partitions that may not all be in place; a replaced table has none."""
+        waiting = set(self._marks(spec, "merged")) - set(self._marks(spec, "placed"))
+        return [name for name in waiting if name.startswith(f"{self._published(spec)[0]}-")]
+
+    def _place_merged(self, spec: TableSpec) -> None:
+        """Put merged partitions in place of the old ones; doing so again changes nothing."""
+        for name in self._unplaced(spec):
+            path = f"{self.home(spec)}/merged"
+            partitions = [row.partition for row in self._files_in(path).select("partition").distinct().collect()]
+            self._save_partitions(self._in_large_files(spec, path, partitions), spec, self.path(spec), "dynamic")
+            self._mark(spec, "placed", name)
+            self._empty(spec, "merged")
 
     def _location_of(self, spec: TableSpec) -> str | None:
         if not self.spark.catalog.tableExists(spec.qualified_name):
@@ -274,7 +363,12 @@ class TableStore:
                 return self.spark.createDataFrame([], spec.struct())
             raise MissingTable(f"{spec.qualified_name} is not stored at {path}")
         if self.format in FILE_FORMATS:
-            return self.spark.read.format(self.format).schema(spec.struct()).load(path)
+            reader = self.spark.read.format(self.format).schema(spec.struct())
+            if not self._unplaced(spec):
+                return reader.load(path)
+            merged = reader.load(f"{self.home(spec)}/merged")
+            others = null_safe_join(reader.load(path), merged.select(spec.partition_by).distinct(), [spec.partition_by], "left_anti")
+            return others.unionByName(merged)
         stored = self.spark.read.format(self.format).load(path)
         return stored.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct().fields])
 
