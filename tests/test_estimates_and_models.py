@@ -178,6 +178,24 @@ def test_similar_movies_match_brute_force(spark, folder, blocks):
         assert got[key][0] == j and got[key][2] == c and math.isclose(got[key][1], s, rel_tol=1e-9)
 
 
+def test_similar_movies_store_no_list_of_all_pairs(spark, monkeypatch):
+    # Made-up ratings: 30 groups of users and movies that have nothing in common, and one movie that all users rated.
+    rows = [(g * 100 + m, g * 100 + u, 1.0 + (m * u + g) % 9 / 2) for g in range(30) for u in range(12) for m in range(40)]
+    rows += [(9_999, g * 100 + u, 4.0) for g in range(30) for u in range(12)]
+    ratings = spark.createDataFrame(rows, "item_id long, user_id long, rating double")
+    summed = []
+    frames = type(ratings)
+    grouped = frames.groupBy
+    # The products that leave the tasks are grouped by both movies.
+    monkeypatch.setattr(
+        frames, "groupBy", lambda df, *keys: (summed.append(df) if keys == ("item_id", "other") else None) or grouped(df, *keys)
+    )
+    found = model_ops.similar_items(ratings).collect()
+    assert len(found) == 10 * 1201
+    # Ties of the last place leave a task as well.
+    assert summed[0].count() < 20 * 1201
+
+
 def test_rating_predictor_beats_item_means(spark, folder, tmp_path):
     got = models.rating_predictor(spark, folder, model_root=str(tmp_path)).collect()
     con = duckdb.connect()
