@@ -10,6 +10,7 @@ import regex
 
 from cinelake.operators import models
 from cinelake.operators.review_words import distinctive_words
+from cinelake.plans.models import recommended_movies
 
 
 def test_distinctive_words_equal_plain_counts(spark):
@@ -53,3 +54,7 @@ def test_recommendations_equal_plain_sums(spark):
     found = models.recommended_items(ratings.distinct(), lists, 6).collect()
     assert {(r.user_id, r.rank): r.item_id for r in found} == wanted
     assert all(math.isclose(r.score, scores[r.user_id][r.item_id]) for r in found)
+
+
+def test_recommendations_read_the_feed_once(spark, sf0001):
+    assert not recommended_movies(spark, sf0001).inputFiles()
