@@ -42,6 +42,14 @@ def test_restarted_streams_neither_lose_nor_repeat_a_line(spark, tmp_path, monke
     assert {row.tag_id for row in TableStore(spark, root).read(SILVER_TAGS).collect()} == set(range(6))
 
 
+def test_streams_hold_no_state_that_grows(spark, tmp_path):
+    feeds = tmp_path / "feeds"
+    feeds.mkdir()
+    deliver(feeds, 1, GOOD)
+    streams.stream_json_feeds(spark, str(feeds), str(tmp_path / "store"))
+    assert list((tmp_path / "store").rglob("_progress/*/offsets/0")) and not list((tmp_path / "store").rglob("_progress/*/state"))
+
+
 def test_batch_load_keeps_malformed_lines(spark, tmp_path):
     (tmp_path / "raw_tags.json").write_text("\n".join([*GOOD, *BAD]), encoding="utf-8")
     spark.conf.set(RAW_FORMAT_CONF, "json")
