@@ -147,6 +147,24 @@ def test_baseline_biases_match_exact_solution(spark, folder):
     assert max(abs(r.bias - exact[(r.kind, r.id)]) for r in got) <= 0.001
 
 
+def test_biases_settle_in_few_sweeps(spark):
+    drawn = np.random.default_rng(3)
+    users, movies = 150, 60
+    rated = drawn.random((users, movies)) < np.linspace(0.05, 1, movies)
+    pairs = [(int(u), int(m), float(drawn.integers(1, 11)) / 2) for u, m in np.argwhere(rated)]
+    mu, items, raters = model_ops.fit_biases(spark.createDataFrame(pairs, "user_id bigint, item_id bigint, value double"), max_sweeps=12)
+    matrix, right = np.diag(np.full(users + movies, model_ops.REGULARISATION)), np.zeros(users + movies)
+    for user, movie, value in pairs:
+        both = [user, users + movie]
+        matrix[np.ix_(both, both)] += 1
+        right[both] += value - mu
+    exact = np.linalg.solve(matrix, right)
+    for found, first, counts in ((raters, 0, rated.sum(1)), (items, users, rated.sum(0))):
+        rows = found.collect()
+        assert {r.id: r.n for r in rows} == {n: count for n, count in enumerate(counts) if count}
+        assert max(abs(r.bias - exact[first + r.id]) for r in rows) < 1e-4
+
+
 def _brute_force_similar(folder):
     return duck(folder).execute(
         """
