@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.session import unsorted_writes
+
 
 class SchemaMismatch(ValueError):
     """A batch whose columns or types differ from the table it is written to."""
@@ -268,7 +270,7 @@ class TableStore:
         columns = spec.struct().fieldNames()
         # This path is URL-encoded, other than that of the listed files.
         decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        dealt = rows.select(*columns, _partition(decoded)).join(layout, "partition")
+        dealt = rows.select(*columns, _partition(decoded)).join(F.broadcast(layout), "partition")
         target = F.col("first") + F.pmod(F.xxhash64(*columns), F.col("files"))
         total = layout.agg(F.sum("files")).first()[0]
         return dealt.repartitionById(total, target.cast("int")).select(*columns)
@@ -298,7 +300,8 @@ class TableStore:
     def _save_partitions(self, df: DataFrame, spec: TableSpec, path: str, replaced: str) -> None:
         """Replace all partitions below ``path`` ('static') or those that ``df`` has rows for ('dynamic')."""
         writer = df.write.format(self.format).mode("overwrite").option("partitionOverwriteMode", replaced)
-        writer.partitionBy(spec.partition_by).save(path)
+        with unsorted_writes(self.spark):
+            writer.partitionBy(spec.partition_by).save(path)
 
     def _unplaced(self, spec: TableSpec) -> list[str]:
         """The mark of merged partitions that may not all be in place; a replaced table has none."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cinelake.plans import upkeep
+from cinelake.session import OPEN_FILES_CONF
 from cinelake.sources.tables import TableSpec, TableStore
 from tests.conftest import data_dir
 from tests.helpers import spark_rows, sql_rows
@@ -72,3 +74,17 @@ def test_a_compaction_that_breaks_off_keeps_every_row_once(spark, scratch, monke
     assert again.read(PARTED).count() == len(rows) + 1
     again.compact(PARTED)
     assert set(files(again).values()) == {1} and again.read(PARTED).count() == len(rows) + 1
+
+
+def test_compaction_sorts_no_rows(spark, scratch, monkeypatch):
+    store, settings, whole = filled(spark, scratch), [], DataFrameWriter.save
+    store.compact(PARTED)
+    store.append(spark.createDataFrame([(99, "alone")], PARTED.schema), PARTED)
+
+    def save(self, path):
+        settings.append((path.split("/")[-1], spark.conf.get(OPEN_FILES_CONF)))
+        whole(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    store.compact(PARTED)
+    assert settings[:2] == [("merged", "1"), ("a", "1")] and spark.conf.get(OPEN_FILES_CONF) == "0"
