@@ -6,7 +6,8 @@ Labels start as the names themselves and shrink to the smallest name reachable:
 each round takes, per movie, the smallest label of its people, gives every person
 the smallest label of their movies, and then lets each person adopt the label of
 their label (pointer jumping), which halves long chains every round.  Each round
-is checkpointed to cut the lineage; the loop stops when no label changes.
+is checkpointed to cut the lineage; the loop stops when no label changes.  Labels are
+merged by shuffles: broadcasts would bring them to the driver several times a round.
 """
 
 from __future__ import annotations
@@ -28,20 +29,20 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     labels = links.select("name").distinct().withColumn("label", F.col("name")).checkpoint(eager=True)
     changed = 1
     while changed:
-        per_movie = links.join(labels, "name").groupBy("item_id").agg(F.min("label").alias("m"))
-        offered = links.join(per_movie, "item_id").groupBy("name").agg(F.min("m").alias("m"))
-        lowered = labels.join(offered, "name", "left").select(
+        per_movie = links.join(labels.hint("merge"), "name").groupBy("item_id").agg(F.min("label").alias("m"))
+        offered = links.join(per_movie.hint("merge"), "item_id").groupBy("name").agg(F.min("m").alias("m"))
+        lowered = labels.join(offered.hint("merge"), "name", "left").select(
             "name", F.least("label", F.coalesce("m", "label")).alias("label")
         )
         target = lowered.select(F.col("name").alias("label"), F.col("label").alias("onward"))
-        jumped = lowered.join(target, "label", "left").select(
+        jumped = lowered.join(target.hint("merge"), "label", "left").select(
             "name", F.least("label", F.coalesce("onward", "label")).alias("label")
         ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "before"), "name").filter(
+        changed = jumped.join(labels.withColumnRenamed("label", "before").hint("merge"), "name").filter(
             F.col("label") != F.col("before")
         ).limit(1).count()
         labels = jumped
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(sizes.hint("merge"), "label").select(
         "name", F.col("label").alias("component"), "component_size"
     )

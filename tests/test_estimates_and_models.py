@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from cinelake.operators import models as model_ops
+from cinelake.operators.graph import connected_components
 from cinelake.plans import common, estimates, models
 from tests.conftest import data_dir
 from tests.helpers import duck, spark_rows, sql_rows
@@ -241,3 +242,9 @@ def test_rating_predictor_beats_item_means(spark, folder, tmp_path):
         sum((item_sum[i][0] / item_sum[i][1] - r) ** 2 for (u, i), r in test.items()) / len(test)
     )
     assert rmse <= 1.02 * base
+
+
+def test_components_are_not_gathered_for_broadcasts(spark):
+    found = connected_components(spark.range(40).selectExpr("string(id) AS name", "id div 4 AS item_id"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.component_size for r in found.collect()} == {4}
