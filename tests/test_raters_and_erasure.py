@@ -7,6 +7,7 @@ import glob
 import pyarrow.parquet as pq
 import pytest
 
+from cinelake.operators import raters
 from cinelake.plans import erasure, reports, streams
 from cinelake.sources.keyed import KeyedTable, replace_by_key
 from tests.conftest import data_dir
@@ -69,3 +70,10 @@ def test_a_merge_that_breaks_off_loses_no_row(spark, scratch, monkeypatch):
     assert sorted(map(tuple, open_table().read().collect())) == want
     open_table().merge(rows(20, "new"), merge)
     assert sorted(map(tuple, open_table().read().collect())) == want
+
+
+def test_history_of_users_is_computed_once(spark):
+    rows = spark.range(40).selectExpr("id % 5 AS item_id", "id % 7 AS user_id", "double(id % 4) AS rating", "timestamp_seconds(id * 40000) AS rated_at")
+    found = raters.ratings_with_history(rows)
+    # One join with the earlier days of users and one with those of movies.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 2 and found.count() == 40
