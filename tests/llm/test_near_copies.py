@@ -46,6 +46,37 @@ def test_copies_behind_longer_variants_stay_together(spark):
     assert [found[n] for n in range(220)] == [*range(20)] + [20] * 200
 
 
+def test_copies_with_few_common_windows_are_linked(spark):
+    """Every sixth word differs, so five of six words agree but only one window in six."""
+    texts = [prose(240, n) for n in range(2000, 2012)]
+    texts += [" ".join(f"new{n}x{k}" if k % 6 == 5 else w for k, w in enumerate(t.split())) for n, t in enumerate(texts)]
+    rows = [(n, t, "en", "s", 1) for n, t in enumerate(texts)]
+    found = {r.doc_id: r.class_id for r in near_copy_classes(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert [found[n] for n in range(24)] == [*range(12)] * 2
+
+
+def test_no_link_is_lost(spark):
+    """Classes equal those of the alignment of all pairs: edits of any rate, common passages, repeats and short texts."""
+    pick, passage = random.Random(4), prose(80, 3000)
+    texts = [prose(pick.choice([6, 20, 90, 200]), 3001 + n) for n in range(30)]
+    texts += [f"{passage} {prose(pick.randrange(5, 60), 3100 + n)}" for n in range(40)]
+    texts += [" ".join([prose(9, 3200 + n % 3)] * pick.randrange(1, 9)) for n in range(20)]
+    for n in range(110):
+        text = pick.choice(texts)
+        words = edited(text, int(len(text.split()) * pick.choice([0, 0.01, 0.03, 0.05, 0.1])), n).split()
+        at = pick.randrange(len(words))
+        texts.append(" ".join(words[:at] + prose(pick.choice([1, 3, 20]), 3300 + n).split() + words[at:]))
+    rows = [(n, t, "en", "s", 1) for n, t in enumerate(texts)]
+    found = {r.doc_id: r.class_id for r in near_copy_classes(spark.createDataFrame(rows, COLUMNS)).collect()}
+    label, parsed = list(range(len(texts))), [labelled_windows(t) for t in texts]
+    for a in range(len(texts)):
+        for b in range(a):
+            if label[a] != label[b] and alignment(parsed[a], parsed[b]) >= 0.8:
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert [found[n] for n in range(len(texts))] == label
+
+
 def test_alignment_needs_the_same_order():
     first, second = prose(200, 1), prose(200, 2)
     compare = lambda a, b: alignment(labelled_windows(a), labelled_windows(b))
