compact_silver_ratings: put merged files in place as they are

Symptom: Compacting the ratings table used more CPU than loading it, and shuffled every row twice.
Evidence: Over 6.05 million stored ratings, two stages that work out the folder of each row from its file's path took 185 of 292 task CPU seconds, and the folders were listed eight times.
Fix: Rows find their file by the partition value. Merged files are copied one per task, and dealt again only where the merged size calls for another number of files. Each listing serves all that need it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2393 -> 1416 s, shuffle 4.48 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 62 -> 13 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 12870 -> 5916 s, shuffle 27.60 -> 20.73 GB, spill 1.12 -> 1.12 GB, read 21.34 -> 21.34 GB, longest task 94 -> 22 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 2564 -> 1262 s, shuffle 4.37 -> 3.30 GB, spill 0.27 -> 0.27 GB, read 3.47 -> 3.46 GB, longest task 72 -> 12 s, peak JVM execution memory of a task 772 -> 705 MB.

@@ -13,13 +13,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "cinelake.warehouse"
 # Spark's setting for the files of different partitions that a task may have open at once.
 OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+# Spark's settings for the bytes that a task reads, and for those that each further file counts besides its own.
+READ_SPLIT_CONFS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -59,17 +61,28 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 @contextmanager
-def unsorted_writes(spark: SparkSession, files: int = 1) -> Iterator[None]:
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def unsorted_writes(spark: SparkSession, files: int = 1) -> AbstractContextManager[None]:
     """Tasks write rows as they come; otherwise each sorts all its rows by partition first.
 
     A task that meets more than ``files`` partitions after all sorts the rest of its rows.
     """
-    before = spark.conf.get(OPEN_FILES_CONF, "0")
-    spark.conf.set(OPEN_FILES_CONF, str(files))
-    try:
-        yield
-    finally:
-        spark.conf.set(OPEN_FILES_CONF, before)
+    return _with_settings(spark, {OPEN_FILES_CONF: str(files)})
+
+
+def whole_file_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Each task reads one file from its start to its end, so that it can write one file for it."""
+    return _with_settings(spark, dict.fromkeys(READ_SPLIT_CONFS, str(1 << 40)))
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:

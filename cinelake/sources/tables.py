@@ -30,12 +30,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelake.session import unsorted_writes
+from cinelake.session import unsorted_writes, whole_file_reads
 
 
 class SchemaMismatch(ValueError):
@@ -145,9 +147,10 @@ FOLDERS = ("a", "b")
 FILE_BYTES = 128 << 20
 
 
-def _partition(path: Column) -> Column:
-    """Name of the folder that holds a file."""
-    return F.element_at(F.split(path, "/"), -2).alias("partition")
+def _partition_value(folder: str) -> str | None:
+    """The value that a partition's folder is named after, as text."""
+    value = folder.partition("=")[2]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
 class TableStore:
@@ -251,29 +254,39 @@ class TableStore:
         """(partition, bytes) of each data file of a partitioned table; ``partition`` is its folder's name."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*")
         # Only names and lengths are selected, so no file is opened.
-        return listed.load(path).select(_partition(F.col("path")), F.col("length").alias("bytes"))
+        return listed.load(path).select(F.element_at(F.split("path", "/"), -2).alias("partition"), F.col("length").alias("bytes"))
 
     def partition_files(self, spec: TableSpec) -> DataFrame:
         """(partition, bytes) of each data file of the stored table."""
         return self._files_in(self.path(spec))
 
-    def _in_large_files(self, spec: TableSpec, path: str, partitions: list[str]) -> DataFrame:
-        """The rows of the named partitions below ``path``, dealt so that each task writes one file of fitting size."""
+    def _file_sizes(self, path: str) -> list[Row]:
+        """Per partition below ``path``: its number of files, the bytes of the two smallest, and how many files it should have."""
+        smallest = F.row_number().over(Window.partitionBy("partition").orderBy("bytes"))
         # Files of one to two times the size: no two of them fit together into one.
-        files = F.greatest(F.lit(1), F.floor(F.sum("bytes") / FILE_BYTES)).alias("files")
-        sizes = self._files_in(path).filter(F.col("partition").isin(partitions)).groupBy("partition").agg(files)
-        # One row per partition.
-        before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
-        layout = sizes.withColumn("first", F.coalesce(F.sum("files").over(before), F.lit(0)))
+        fitting = F.greatest(F.lit(1), F.floor(F.sum("bytes") / FILE_BYTES))
+        return self._files_in(path).withColumn("place", smallest).groupBy("partition").agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum(F.when(F.col("place") <= 2, F.col("bytes"))).alias("smallest_two"),
+            fitting.alias("fitting_files"),
+        ).collect()
+
+    def _partition_rows(self, spec: TableSpec, path: str, partitions: list[Row]) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(spec.struct()).option("basePath", path)
-        rows = reader.load([f"{path}/{name}" for name in partitions])
-        columns = spec.struct().fieldNames()
-        # This path is URL-encoded, other than that of the listed files.
-        decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        dealt = rows.select(*columns, _partition(decoded)).join(F.broadcast(layout), "partition")
-        target = F.col("first") + F.pmod(F.xxhash64(*columns), F.col("files"))
-        total = layout.agg(F.sum("files")).first()[0]
-        return dealt.repartitionById(total, target.cast("int")).select(*columns)
+        return reader.load([f"{path}/{found.partition}" for found in partitions])
+
+    def _in_large_files(self, spec: TableSpec, path: str, partitions: list[Row]) -> DataFrame:
+        """The rows of the partitions below ``path``, dealt so that each task writes one file of fitting size."""
+        *firsts, total = accumulate((found.fitting_files for found in partitions), initial=0)
+        layout = self.spark.createDataFrame(
+            [(_partition_value(found.partition), found.fitting_files, first) for found, first in zip(partitions, firsts)],
+            "_value string, _files bigint, _first bigint",
+        )
+        rows, columns = self._partition_rows(spec, path, partitions), spec.struct().fieldNames()
+        same = rows[spec.partition_by].eqNullSafe(F.col("_value").cast(rows.schema[spec.partition_by].dataType))
+        target = F.col("_first") + F.pmod(F.xxhash64(*columns), F.col("_files"))
+        dealt = rows.join(F.broadcast(layout), same, "left")
+        return dealt.repartitionById(total, F.coalesce(target, F.lit(0)).cast("int")).select(*columns)
 
     def compact(self, spec: TableSpec) -> None:
         """Merge the small files of a partitioned table; its rows stay as they are.
@@ -286,10 +299,8 @@ class TableStore:
         if self.format not in FILE_FORMATS or not spec.partition_by:
             raise ValueError(f"only partitioned tables of plain files are compacted, not {spec.qualified_name}")
         self._place_merged(spec)
-        smallest = F.row_number().over(Window.partitionBy("partition").orderBy("bytes"))
-        pairs = self.partition_files(spec).withColumn("place", smallest).filter("place <= 2").groupBy("partition")
-        sizes = pairs.agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
-        partitions = [row.partition for row in sizes.filter((F.col("files") == 2) & (F.col("bytes") <= FILE_BYTES)).collect()]
+        sizes = self._file_sizes(self.path(spec))
+        partitions = [found for found in sizes if found.files > 1 and found.smallest_two <= FILE_BYTES]
         if partitions:
             merged = self._in_large_files(spec, self.path(spec), partitions)
             self._save_partitions(merged, spec, f"{self.home(spec)}/merged", "static")
@@ -312,8 +323,15 @@ class TableStore:
         """Put merged partitions in place of the old ones; doing so again changes nothing."""
         for name in self._unplaced(spec):
             path = f"{self.home(spec)}/merged"
-            partitions = [row.partition for row in self._files_in(path).select("partition").distinct().collect()]
-            self._save_partitions(self._in_large_files(spec, path, partitions), spec, self.path(spec), "dynamic")
+            sizes = self._file_sizes(path)
+            # Merged files are often smaller than estimated from the files before them.
+            misfits = [found for found in sizes if found.files != found.fitting_files]
+            fits = [found for found in sizes if found.files == found.fitting_files]
+            if fits:
+                with whole_file_reads(self.spark):
+                    self._save_partitions(self._partition_rows(spec, path, fits), spec, self.path(spec), "dynamic")
+            if misfits:
+                self._save_partitions(self._in_large_files(spec, path, misfits), spec, self.path(spec), "dynamic")
             self._mark(spec, "placed", name)
             self._empty(spec, "merged")
 

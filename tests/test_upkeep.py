@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from cinelake.plans import upkeep
 from cinelake.session import OPEN_FILES_CONF
+from cinelake.sources import tables
 from cinelake.sources.tables import TableSpec, TableStore
 from tests.conftest import data_dir
 from tests.helpers import spark_rows, sql_rows
@@ -88,3 +89,35 @@ def test_compaction_sorts_no_rows(spark, scratch, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "save", save)
     store.compact(PARTED)
     assert settings[:2] == [("merged", "1"), ("a", "1")] and spark.conf.get(OPEN_FILES_CONF) == "0"
+
+
+def test_merged_files_are_put_in_place_without_a_shuffle(spark, scratch, monkeypatch):
+    store, plans, whole = filled(spark, scratch), [], TableStore._save_partitions
+
+    def save(self, df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        whole(self, df, *args)
+
+    monkeypatch.setattr(TableStore, "_save_partitions", save)
+    store.compact(PARTED)
+    assert ["Exchange" in plan for plan in plans] == [True, False]
+
+
+def test_large_partitions_get_several_files_of_fitting_size(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    monkeypatch.setattr(tables, "FILE_BYTES", 50_000)
+    for n in range(12):
+        # Equal rows in every append: the merged files are far smaller than those before them.
+        store.append(spark.range(4000).selectExpr("id * 7919 AS v", "'same' AS part"), PARTED)
+        store.append(spark.range(4000).selectExpr(f"xxhash64(id, {n}) AS v", "if(id < 3900, NULL, 'few') AS part"), PARTED)
+    rows = spark_rows(store.read(PARTED).groupBy("v", "part").count())
+    store.compact(PARTED)
+    assert spark_rows(store.read(PARTED).groupBy("v", "part").count()) == rows
+    sizes = {}
+    for found in store.partition_files(PARTED).collect():
+        sizes.setdefault(found.partition, []).append(found.bytes)
+    assert len(sizes["part=__HIVE_DEFAULT_PARTITION__"]) > 2 and len(sizes["part=few"]) == 1
+    assert all(sum(sorted(found)[:2]) > 50_000 for found in sizes.values() if len(found) > 1)
+    compacted = paths(store)
+    store.compact(PARTED)
+    assert paths(store) == compacted
