@@ -33,6 +33,10 @@ RAW_SCHEMAS: dict[str, str] = {
     "api_pages": "page_number bigint, attempt bigint, fetched_at timestamp, status bigint, body string",
 }
 
+# A line with braces only at its ends holds nothing after its object.  Lines with N or I
+# don't count: bare NaN and Infinity are no JSON, though from_json takes them.
+FLAT_OBJECT = r"^[{][^{}NI]*+[}]\z"
+
 CATALOGUE_FEEDS = ("raw_metadata", "raw_reviews", "raw_ratings", "raw_tag_count", "raw_tags")
 
 
@@ -73,7 +77,9 @@ def parsed_lines(lines: DataFrame, name: str) -> DataFrame:
     schema = f"{RAW_SCHEMAS[name]}, {CORRUPT_RECORD} string"
     parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
     fields = T.StructType.fromDDL(RAW_SCHEMAS[name]).fieldNames()
-    whole = is_json_object("value") & F.col(f"parsed.{CORRUPT_RECORD}").isNull()
+    # Most lines are flat, so they are not parsed again to see whether more text follows the object.
+    alone = F.col("value").rlike(FLAT_OBJECT) | is_json_object("value")
+    whole = F.col(f"parsed.{CORRUPT_RECORD}").isNull() & alone
     row = F.when(whole, F.struct(*(F.col(f"parsed.{field}") for field in fields)))
     return lines.filter(F.trim("value") != "").select("value", parsed.alias("parsed")).select("value", row.alias("row"))
 
