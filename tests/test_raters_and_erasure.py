@@ -6,6 +6,7 @@ import glob
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cinelake.operators import raters
 from cinelake.plans import erasure, reports, streams
@@ -35,6 +36,19 @@ def test_charts_are_corrected_by_late_ratings_and_restarts(spark, sf0001, tmp_pa
     assert spark_rows(run()) == sql_rows(sf0001, streams.STREAM_WEEKLY_CHART_SQL)
 
 
+def test_charts_compute_each_batch_once(spark, sf0001, monkeypatch):
+    plans, whole = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **options):
+        plans[path.split("/")[-1]] = self._df._jdf.queryExecution().withCachedData().toString()
+        whole(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    streams.stream_weekly_chart(spark, sf0001)
+    # The one relation that isn't cached stands for the stored rows, of which there are none yet.
+    assert [plans[f"{table}_merged"].count("LogicalRDD") for table in ("day_totals", "weekly_chart")] == [1, 1]
+
+
 def test_late_ratings_are_told_apart_however_deliveries_are_batched(spark, sf0001, tmp_path):
     want = sql_rows(sf0001, streams.STREAM_LATE_RATINGS_SQL)
     assert want and spark_rows(streams.stream_late_ratings(spark, sf0001)) == want
